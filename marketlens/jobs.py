@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import dashboard, platform, vendor
+from marketlens.operators import benchmark, dashboard, platform, spending, vendor
 from marketlens.sources.tables import load_marketplace
 
 
@@ -102,3 +102,85 @@ def vendor_recent_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def vendor_recent_status_mix(spark: SparkSession, path: str) -> DataFrame:
     return vendor.vendor_recent_status_mix(vendor.vendor_recent_orders(_m(spark, path)))
+
+
+# Revenue benchmarking
+def vendor_growth(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_growth(_m(spark, path))
+
+
+def vendor_revenue_percentile(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_revenue_percentile(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def vendor_peer_aov(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_peer_aov(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def vendor_weekly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_weekly_trend(_m(spark, path)).drop("week")
+
+
+def vendor_revenue_projection(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_revenue_projection(_m(spark, path))
+
+
+def category_benchmark(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.category_benchmark(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def category_leaders(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.category_leaders(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def vendor_quartiles(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_quartiles(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def marketplace_weekly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.marketplace_weekly_trend(_m(spark, path))
+
+
+def marketplace_summary(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.marketplace_summary(benchmark.vendor_growth_raw(_m(spark, path)))
+
+
+def vendor_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_scorecard(_m(spark, path))
+
+
+# Customer spending
+def customer_spend_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_spend_summary(_m(spark, path))
+
+
+def customer_spend_growth(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_spend_growth(_m(spark, path))
+
+
+def customer_spend_percentile(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_spend_percentile(spending.customer_spend_summary_raw(_m(spark, path)))
+
+
+def customer_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_monthly_trend(_m(spark, path))
+
+
+def customer_top_categories(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_top_categories(_m(spark, path))
+
+
+def customer_top_vendors(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_top_vendors(_m(spark, path))
+
+
+def spend_context(spark: SparkSession, path: str) -> DataFrame:
+    return spending.spend_context(spending.customer_spend_summary_raw(_m(spark, path)))
+
+
+def customer_spend_profile(spark: SparkSession, path: str) -> DataFrame:
+    return spending.customer_spend_profile(_m(spark, path))
+
+
+def spending_statement(spark: SparkSession, path: str) -> DataFrame:
+    return spending.spending_statement(spending.customer_spend_profile(_m(spark, path)))
