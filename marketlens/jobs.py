@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import benchmark, dashboard, platform, spending, vendor
+from marketlens.operators import benchmark, churn, dashboard, inventory, platform, segmentation, spending, vendor
 from marketlens.sources.tables import load_marketplace
 
 
@@ -184,3 +184,70 @@ def customer_spend_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def spending_statement(spark: SparkSession, path: str) -> DataFrame:
     return spending.spending_statement(spending.customer_spend_profile(_m(spark, path)))
+
+
+# Demand forecasting and replenishment
+def daily_demand(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.daily_demand(_m(spark, path))
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.demand_forecast(_m(spark, path))
+
+
+def replenishment_plan(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.replenishment_plan(_m(spark, path))
+
+
+def replenishment_summary(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.replenishment_summary(inventory.replenishment_plan(_m(spark, path)))
+
+
+def stockout_risk(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stockout_risk(inventory.replenishment_plan(_m(spark, path)))
+
+
+def forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.forecast_backtest(_m(spark, path))
+
+
+# Segmentation
+def rfm_features(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.rfm_features(_m(spark, path))
+
+
+def engagement_counts(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.engagement_counts(_m(spark, path))
+
+
+def rfm_scaled(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.rfm_scaled(_m(spark, path))
+
+
+def rfm_clusters(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.rfm_clusters(_m(spark, path))
+
+
+def segment_labels(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.segment_labels(segmentation.rfm_features(_m(spark, path)))
+
+
+def segment_summary(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.segment_summary(segmentation.segment_labels(segmentation.rfm_features(_m(spark, path))))
+
+
+# Churn
+def recent_activity(spark: SparkSession, path: str) -> DataFrame:
+    return churn.recent_activity(_m(spark, path))
+
+
+def churn_scores(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_scores(_m(spark, path))
+
+
+def at_risk_customers(spark: SparkSession, path: str) -> DataFrame:
+    return churn.at_risk_customers(churn.churn_scores(_m(spark, path)))
+
+
+def churn_summary(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_summary(churn.churn_scores(_m(spark, path)))
