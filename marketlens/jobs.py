@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import benchmark, churn, dashboard, inventory, platform, segmentation, spending, vendor
+from marketlens.operators import (benchmark, churn, dashboard, inventory, platform, recommend, segmentation,
+                                  spending, vendor)
 from marketlens.sources.tables import load_marketplace
 
 
@@ -251,3 +252,45 @@ def at_risk_customers(spark: SparkSession, path: str) -> DataFrame:
 
 def churn_summary(spark: SparkSession, path: str) -> DataFrame:
     return churn.churn_summary(churn.churn_scores(_m(spark, path)))
+
+
+# Recommendations
+def purchase_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.purchase_matrix(_m(spark, path))
+
+
+def copurchase_similarity(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.copurchase_similarity(_m(spark, path))
+
+
+def content_similarity(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.content_similarity(_m(spark, path))
+
+
+def hybrid_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.hybrid_recommendations(_m(spark, path))
+
+
+def capped_hybrid_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.capped_hybrid_recommendations(_m(spark, path))
+
+
+def cold_start_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.cold_start_recommendations(_m(spark, path))
+
+
+def similar_products(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.similar_products(_m(spark, path))
+
+
+def trending_products(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.trending_products(_m(spark, path))
+
+
+def recommendation_feed(spark: SparkSession, path: str) -> DataFrame:
+    m = _m(spark, path)
+    return recommend.recommendation_feed(m, recommend.recommendation_lists(m))
+
+
+def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.recommendation_backtest(_m(spark, path))
