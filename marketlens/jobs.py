@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (benchmark, churn, dashboard, inventory, platform, recommend, segmentation,
-                                  spending, vendor)
+from marketlens.operators import (benchmark, catalog, churn, dashboard, inventory, platform, recommend, registry,
+                                  segmentation, spending, vendor)
 from marketlens.sources.tables import load_marketplace
 
 
@@ -294,3 +294,57 @@ def recommendation_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
     return recommend.recommendation_backtest(_m(spark, path))
+
+
+# Catalogue, basket and order views
+def product_search(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_search(_m(spark, path))
+
+
+def allowed_categories(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.allowed_categories(_m(spark, path))
+
+
+def vendor_directory(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.vendor_directory(_m(spark, path))
+
+
+def vendor_storefronts(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.vendor_storefronts(_m(spark, path))
+
+
+def vendor_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.vendor_catalog(_m(spark, path))
+
+
+def customer_order_history(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.customer_order_history(_m(spark, path))
+
+
+def vendor_order_queue(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.vendor_order_queue(_m(spark, path))
+
+
+def cart_contents(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.cart_contents(_m(spark, path))
+
+
+def wishlist_contents(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.wishlist_contents(_m(spark, path))
+
+
+def basket_flags(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.basket_flags(_m(spark, path))
+
+
+# Model run log
+def active_results(spark: SparkSession, path: str) -> DataFrame:
+    return registry.active_results(_m(spark, path).model_runs)
+
+
+def run_history(spark: SparkSession, path: str) -> DataFrame:
+    return registry.run_history(_m(spark, path).model_runs)
+
+
+def latest_runs(spark: SparkSession, path: str) -> DataFrame:
+    return registry.latest_runs(_m(spark, path).model_runs)
