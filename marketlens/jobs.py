@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (benchmark, catalog, churn, dashboard, inventory, platform, recommend, registry,
                                   segmentation, spending, vendor)
+from marketlens.plans import batch
 from marketlens.sources.tables import load_marketplace
 
 
@@ -348,3 +349,48 @@ def run_history(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_runs(spark: SparkSession, path: str) -> DataFrame:
     return registry.latest_runs(_m(spark, path).model_runs)
+
+
+# Batch change processing
+def validate_carts(spark: SparkSession, path: str) -> DataFrame:
+    return batch.validate_carts(_m(spark, path))
+
+
+def carts_to_orders(spark: SparkSession, path: str) -> DataFrame:
+    return batch.carts_to_orders(_m(spark, path))
+
+
+def deplete_stock(spark: SparkSession, path: str) -> DataFrame:
+    return batch.deplete_stock(_m(spark, path))
+
+
+def apply_cancellations(spark: SparkSession, path: str) -> DataFrame:
+    return batch.apply_cancellations(_m(spark, path))
+
+
+def apply_order_status(spark: SparkSession, path: str) -> DataFrame:
+    return batch.apply_order_status(_m(spark, path))
+
+
+def merge_carts(spark: SparkSession, path: str) -> DataFrame:
+    return batch.merge_carts(_m(spark, path))
+
+
+def merge_wishlists(spark: SparkSession, path: str) -> DataFrame:
+    return batch.merge_wishlists(_m(spark, path))
+
+
+def build_event_log(spark: SparkSession, path: str) -> DataFrame:
+    return batch.build_event_log(_m(spark, path))
+
+
+def checkout_batch(spark: SparkSession, path: str) -> DataFrame:
+    return batch.checkout_batch(_m(spark, path))
+
+
+def order_status_batch(spark: SparkSession, path: str) -> DataFrame:
+    return batch.order_status_batch(_m(spark, path))
+
+
+def basket_merge_batch(spark: SparkSession, path: str) -> DataFrame:
+    return batch.basket_merge_batch(_m(spark, path))
