@@ -599,7 +599,7 @@ def merge_vendors(m: Marketplace, changes: DataFrame) -> DataFrame:
     ``approved_at``), and commission rates from 0 to 100 kept to 2 places."""
     profile = ("business_name", "business_description", "contact_email", "contact_phone", "business_address",
                "logo_url", "compliance_notes")
-    rate = F.try_cast(F.col("value"), "decimal(12,4)")
+    rate = F.col("value").try_cast("decimal(12,4)")
     valid = (F.when(F.col("field").isin(*profile), F.col("value").isNotNull() & (F.col("value") != ""))
              .when(F.col("field") == "status", F.col("value").isin(*SELLER_STATUSES))
              .when(F.col("field") == "commission_rate", rate.isNotNull() & (rate >= 0) & (rate <= 100))
