@@ -8,10 +8,14 @@ parameters (dates, categories, top-n sizes) for other uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import (benchmark, catalog, churn, dashboard, inventory, platform, recommend, registry,
-                                  segmentation, spending, vendor)
-from marketlens.plans import batch
+                                  reports, segmentation, spending, validation, vendor)
+from marketlens.plans import batch, quality, refresh, runs
+from marketlens.plans.output import read_back, write_tables
+from marketlens.session import new_work_dir
+from marketlens.sources import export
 from marketlens.sources.tables import load_marketplace
 
 
@@ -394,3 +398,123 @@ def order_status_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def basket_merge_batch(spark: SparkSession, path: str) -> DataFrame:
     return batch.basket_merge_batch(_m(spark, path))
+
+
+# Model validation and clustering quality
+def segmentation_validation(spark: SparkSession, path: str) -> DataFrame:
+    return validation.segmentation_validation(_m(spark, path))
+
+
+def cluster_silhouette(spark: SparkSession, path: str) -> DataFrame:
+    score, labels = validation.cluster_silhouette(_m(spark, path))
+    folder = new_work_dir(spark, "silhouette")
+    paths = write_tables(folder, {"labels": labels})
+    score, _ = validation.cluster_silhouette(_m(spark, path), labels=read_back(spark, paths["labels"]))
+    return score
+
+
+def sampled_cluster_silhouette(spark: SparkSession, path: str) -> DataFrame:
+    m = _m(spark, path)
+    labels = segmentation.kmeans_clusters(segmentation.rfm_scaled(m))
+    paths = write_tables(new_work_dir(spark, "sampled-silhouette"), {"labels": labels})
+    score, _ = validation.sampled_cluster_silhouette(m, labels=read_back(spark, paths["labels"]))
+    return score
+
+
+# Reports
+def executive_summary_report(spark: SparkSession, path: str) -> DataFrame:
+    summary = reports.executive_summary(_m(spark, path))
+    folder = new_work_dir(spark, "executive-summary")
+    paths = write_tables(folder, {"summary": summary, "summary_long": reports.executive_summary_long(summary)})
+    return read_back(spark, paths["summary"])
+
+
+def executive_summary_long(spark: SparkSession, path: str) -> DataFrame:
+    return reports.executive_summary_long(reports.executive_summary(_m(spark, path)))
+
+
+def report_export(spark: SparkSession, path: str) -> DataFrame:
+    m = _m(spark, path)
+    scoped = reports.scoped_reports(m, reports.report_rows(m))
+    folder = new_work_dir(spark, "report-export")
+    for name, rows in scoped.items():
+        flat = rows.select(*[c for c in rows.columns if not c.startswith("_")])
+        nested = [f.name for f in flat.schema.fields if f.dataType.typeName() in ("array", "struct", "map")]
+        flat = flat.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in flat.columns])
+        export.export_csv(flat, f"{folder}/{name}", partition_by=["recipient_id"])
+    written = {name: export.read_csv(spark, f"{folder}/{name}", "recipient_id bigint") for name in scoped}
+    return reports.delivery_counts({name: df.select("recipient_id") for name, df in written.items()})
+
+
+def csv_export(spark: SparkSession, path: str) -> DataFrame:
+    cols = ["vendor_id", "vendor_name", "category", "revenue_current", "growth_pct", "projected_trend_direction"]
+    card = benchmark.vendor_scorecard(_m(spark, path)).select(
+        *cols[:-1], F.col("projected_trend_direction"))
+    folder = new_work_dir(spark, "csv-export")
+    export.export_csv(card, folder)
+    return export.read_csv(spark, folder, card.schema)
+
+
+def json_export(spark: SparkSession, path: str) -> DataFrame:
+    profiles = spending.customer_spend_profile(_m(spark, path))
+    return export.export_json(profiles, new_work_dir(spark, "json-export"))
+
+
+# Loading and auditing
+def load_marketplace_tables(spark: SparkSession, path: str) -> DataFrame:
+    return quality.load_marketplace_tables(_m(spark, path))
+
+
+def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.data_quality_audit(_m(spark, path))
+
+
+def valid_sales_lines(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.valid_sales_lines(_m(spark, path))
+
+
+# Model runs
+def inventory_forecast_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "inventory_forecast")
+
+
+def customer_segmentation_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "customer_segmentation")
+
+
+def churn_analysis_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "churn_analysis")
+
+
+def recommendations_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "recommendations")
+
+
+def revenue_benchmarking_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "revenue_benchmarking").drop("weekly_trend")
+
+
+def spending_analysis_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "spending_analysis").drop(
+        "monthly_trend", "category_breakdown", "vendor_breakdown")
+
+
+def model_validation_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_and_read(_m(spark, path), "model_validation")
+
+
+def refresh_all_models(spark: SparkSession, path: str) -> DataFrame:
+    return runs.refresh_all_models(_m(spark, path))
+
+
+# Page refreshes
+def executive_dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.executive_dashboard_refresh(_m(spark, path))
+
+
+def platform_analytics_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.platform_analytics_refresh(_m(spark, path))
+
+
+def vendor_analytics_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.vendor_analytics_refresh(_m(spark, path))

@@ -29,6 +29,24 @@ def dated_sales(m: Marketplace) -> DataFrame:
             .select("order_id", "product_id", "quantity").join(orders, "order_id"))
 
 
+def valid_sales_lines(m: Marketplace) -> DataFrame:
+    """The shared fact table: lines of valid orders with the order's customer,
+    vendor and UTC order date."""
+    orders = m.orders.filter(is_valid()).select(F.col("id").alias("order_id"), "customer_id", "vendor_id",
+                                                utc_date("created_at").alias("order_date"))
+    return m.lines.join(orders, "order_id").select(
+        F.col("id").alias("line_id"), "order_id", "customer_id", "vendor_id", "product_id", "product_name",
+        "category", "quantity", "subtotal", "order_date")
+
+
+VALID_SALES_LINES_SQL = """
+SELECT l.id AS line_id, l.order_id, o.customer_id, o.vendor_id, l.product_id, l.product_name, l.category,
+       l.quantity, l.subtotal, CAST(timezone('UTC', o.created_at) AS DATE) AS order_date
+FROM order_lines l JOIN vendor_orders o ON o.id = l.order_id
+WHERE o.status <> 'cancelled'
+"""
+
+
 def forecast_population(m: Marketplace) -> DataFrame:
     return m.products.filter(F.col("status") != "inactive")
 

@@ -43,13 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, never to a
-    machine-local folder. Tests set it when it is unset.
+    machine-local temporary folder. Without that setting the work goes below the
+    session's warehouse folder, the cluster's shared table location.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlens_work"
     return configured.rstrip("/")
 
 
