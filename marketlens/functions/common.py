@@ -35,6 +35,15 @@ def day_of(value: str | dt.datetime | Column) -> Column:
     return F.to_date(ts(value))
 
 
+def day_start(value, days_back: int = 0) -> Column:
+    """Midnight (UTC) of the as-of date minus ``days_back`` days, as a timestamp.
+
+    Filters on ``created_at >= day_start(...)`` are constant-folded and pushed into
+    the Parquet scan, unlike conditions on a derived date or age.
+    """
+    return F.to_timestamp(F.date_sub(day_of(value), days_back))
+
+
 def utc_date(col: str | Column) -> Column:
     """UTC calendar date of a timestamp column (the session runs in UTC)."""
     return F.to_date(F.col(col) if isinstance(col, str) else col)

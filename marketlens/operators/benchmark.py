@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import (SNAPSHOT, average_rank_percentile, day_of, growth_pct,
+from marketlens.functions.common import (SNAPSHOT, average_rank_percentile, day_of, day_start, growth_pct,
                                          interpolated_quantiles, is_valid, round_even, top_n, ts,
                                          utc_date)
 from marketlens.sources.tables import Marketplace
@@ -19,10 +19,13 @@ from marketlens.sources.tables import Marketplace
 WEEKS = 12
 
 
-def aged_orders(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
-    """Valid orders up to ``as_of`` with their age in days from the as-of date."""
-    return (m.orders.filter(is_valid() & (F.col("created_at") <= ts(as_of)))
-            .withColumn("age", F.datediff(day_of(as_of), utc_date("created_at"))))
+def aged_orders(m: Marketplace, as_of=SNAPSHOT, max_age: int | None = None) -> DataFrame:
+    """Valid orders up to ``as_of`` with their age in days from the as-of date;
+    with ``max_age``, only ages up to it (the bound reaches the Parquet scan)."""
+    orders = m.orders.filter(is_valid() & (F.col("created_at") <= ts(as_of)))
+    if max_age is not None:
+        orders = orders.filter(F.col("created_at") >= day_start(as_of, max_age))
+    return orders.withColumn("age", F.datediff(day_of(as_of), utc_date("created_at")))
 
 
 def vendor_category(categories: str = "categories"):
@@ -33,7 +36,7 @@ def vendor_category(categories: str = "categories"):
 
 def vendor_growth_raw(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     """Unrounded current and prior figures for every approved seller."""
-    orders = aged_orders(m, as_of).filter(F.col("age").between(0, 60))
+    orders = aged_orders(m, as_of, 60).filter(F.col("age").between(0, 60))
     current = F.col("age") <= 30
     per_vendor = orders.groupBy("vendor_id").agg(
         F.sum(F.when(current, F.col("total_amount"))).alias("_cur"),
@@ -104,7 +107,7 @@ def vendor_weekly_trend(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
 
     Bucket ``w`` covers ages ``7w .. 7w + 6``; it is labelled with its first date.
     """
-    orders = aged_orders(m, as_of).filter(F.col("age").between(0, 7 * WEEKS - 1))
+    orders = aged_orders(m, as_of, 7 * WEEKS - 1).filter(F.col("age").between(0, 7 * WEEKS - 1))
     sums = (orders.groupBy("vendor_id", F.floor(F.col("age") / 7).cast("int").alias("week"))
             .agg(F.sum("total_amount").alias("_rev")))
     sellers = m.sellers.filter(F.col("status") == "approved").select(F.col("id").alias("vendor_id"))
@@ -174,7 +177,7 @@ def vendor_quartiles(growth_raw: DataFrame) -> DataFrame:
 
 def marketplace_weekly_trend(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     """The same twelve buckets over all valid orders, whatever the seller."""
-    orders = aged_orders(m, as_of).filter(F.col("age").between(0, 7 * WEEKS - 1))
+    orders = aged_orders(m, as_of, 7 * WEEKS - 1).filter(F.col("age").between(0, 7 * WEEKS - 1))
     sums = (orders.groupBy(F.floor(F.col("age") / 7).cast("int").alias("week"))
             .agg(F.sum("total_amount").alias("_rev")))
     return (_week_grid(m.spark).join(sums, "week", "left")

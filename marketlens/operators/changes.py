@@ -191,28 +191,29 @@ def resolve_stock_competition(spark, demands: DataFrame, candidates: DataFrame)
     Returns ``(request_id, accepted)`` for every candidate.
     """
     ensure_checkpoint_dir(spark)
-    alive = candidates.select("request_id").distinct().checkpoint()
+    demands = demands.checkpoint()
+    everyone = candidates.select("request_id").distinct().checkpoint()
+    alive = everyone
+    remaining = alive.count()
     res = Window.partitionBy("res_kind", "res_id").orderBy("requested_at", "request_id")
     running = res.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = res.rowsBetween(Window.unboundedPreceding, -1)
-    rejected = spark.createDataFrame([], "request_id long")
     for _ in range(MAX_ROUNDS):
         live = demands.join(alive, "request_id", "left_semi")
         over = live.withColumn("_over", F.sum("qty").over(running) > F.col("stock"))
         per_req = over.groupBy("request_id").agg(F.max(F.col("_over").cast("int")).alias("_viol"))
         flagged = (over.join(per_req, "request_id")
                    .withColumn("_earlier_viol", F.coalesce(F.max("_viol").over(earlier), F.lit(0))))
-        doomed = (flagged.filter(F.col("_over") & (F.col("_earlier_viol") == 0))
-                  .select("request_id").distinct().checkpoint())
-        if doomed.isEmpty():
-            break
-        rejected = rejected.unionByName(doomed).checkpoint()
+        doomed = flagged.filter(F.col("_over") & (F.col("_earlier_viol") == 0)).select("request_id")
         alive = alive.join(doomed, "request_id", "left_anti").checkpoint()
+        left = alive.count()
+        if left == remaining:
+            break
+        remaining = left
     else:
         raise RuntimeError("checkout resolution did not settle")
-    return (candidates.select("request_id").distinct()
-            .join(rejected.withColumn("_rej", F.lit(True)), "request_id", "left")
-            .select("request_id", F.col("_rej").isNull().alias("accepted")))
+    return (everyone.join(alive.withColumn("accepted", F.lit(True)), "request_id", "left")
+            .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
 
 
 def _checkout_carts(m: Marketplace, carts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import SNAPSHOT, day_of, round_even, utc_date
+from marketlens.functions.common import SNAPSHOT, day_of, day_start, round_even, utc_date
 from marketlens.operators.segmentation import accepted_events, valid_orders_until
 from marketlens.sources.tables import Marketplace
 
@@ -32,6 +32,7 @@ def recent_activity(m: Marketplace, as_of=SNAPSHOT, days: int = 30) -> DataFrame
     """Whether each customer has an accepted event dated within ``days`` of as-of."""
     end = day_of(as_of)
     recent = (accepted_events(m.events)
+              .filter((F.col("created_at") >= day_start(as_of, days)) & (F.col("created_at") < day_start(as_of, -1)))
               .filter(utc_date("created_at").between(F.date_sub(end, days), end))
               .select("customer_id").distinct())
     people = m.accounts.filter(F.col("role") == "customer").select(F.col("id").alias("customer_id"))

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import SNAPSHOT, day_of, is_valid, round_even, top_n, utc_date
+from marketlens.functions.common import SNAPSHOT, day_of, day_start, is_valid, round_even, top_n, utc_date
 from marketlens.sources.tables import Marketplace
 
 HISTORY_DAYS = 90
@@ -21,9 +21,15 @@ LEAD_TIME_DAYS = 5
 SERVICE_Z = 1.65
 
 
-def dated_sales(m: Marketplace) -> DataFrame:
-    """Lines with a product of valid orders, dated by the order's UTC date."""
-    orders = m.orders.filter(is_valid()).select(F.col("id").alias("order_id"),
+def dated_sales(m: Marketplace, since=None, before=None) -> DataFrame:
+    """Lines with a product of valid orders, dated by the order's UTC date;
+    optionally only orders created in ``[since, before)``."""
+    orders = m.orders.filter(is_valid())
+    if since is not None:
+        orders = orders.filter(F.col("created_at") >= since)
+    if before is not None:
+        orders = orders.filter(F.col("created_at") < before)
+    orders = orders.select(F.col("id").alias("order_id"),
                                                 utc_date("created_at").alias("day"))
     return (m.lines.filter(F.col("product_id").isNotNull())
             .select("order_id", "product_id", "quantity").join(orders, "order_id"))
@@ -53,7 +59,8 @@ def forecast_population(m: Marketplace) -> DataFrame:
 
 def _daily_units(m: Marketplace, as_of) -> DataFrame:
     end = day_of(as_of)
-    sales = dated_sales(m).filter((F.col("day") <= end) & (F.col("day") >= F.date_sub(end, HISTORY_DAYS - 1)))
+    sales = (dated_sales(m, day_start(as_of, HISTORY_DAYS - 1), day_start(as_of, -1))
+             .filter((F.col("day") <= end) & (F.col("day") >= F.date_sub(end, HISTORY_DAYS - 1))))
     return sales.groupBy("product_id", "day").agg(F.sum("quantity").cast("bigint").alias("quantity"))
 
 

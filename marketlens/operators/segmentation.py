@@ -136,30 +136,6 @@ def rfm_clusters(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     return kmeans_clusters(rfm_scaled(m, as_of))
 
 
-def _pair_block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Inside one block pair: per left point, distance sums and counts to the right
-    points of each cluster."""
-    left = pdf[pdf["_side"] == 0]
-    right = pdf[pdf["_side"] == 1]
-    if left.empty or right.empty:
-        return pd.DataFrame({"customer_id": pd.Series(dtype="int64"), "other": pd.Series(dtype="int32"),
-                             "dist_sum": pd.Series(dtype="float64"), "cnt": pd.Series(dtype="int64")})
-    a = left[list(FEATURES)].to_numpy(dtype=float)
-    b = right[list(FEATURES)].to_numpy(dtype=float)
-    sq = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2.0 * (a @ b.T)
-    d = np.sqrt(np.maximum(sq, 0.0))
-    same = left["customer_id"].to_numpy()[:, None] == right["customer_id"].to_numpy()[None, :]
-    d = np.where(same, 0.0, d)
-    labels = right["cluster"].to_numpy()
-    out = []
-    for c in np.unique(labels):
-        mask = labels == c
-        cnt = mask.sum() - same[:, mask].sum(axis=1)
-        out.append(pd.DataFrame({"customer_id": left["customer_id"].to_numpy(), "other": int(c),
-                                 "dist_sum": d[:, mask].sum(axis=1), "cnt": cnt.astype("int64")}))
-    return pd.concat(out, ignore_index=True)
-
-
 def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) -> DataFrame:
     """Exact mean Euclidean silhouette of ``labels`` over ``points``.
 
@@ -168,6 +144,32 @@ def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) ->
     only per (point, cluster) distance sums leave the task. Returns
     ``(n_clusters, silhouette_score)``; the score is null unless 2 <= clusters <= n-1.
     """
+    features = list(FEATURES)
+
+    # Defined here so that it travels to the Python workers by value.
+    def pair_block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Inside one block pair: per left point, distance sums and counts to the right
+        points of each cluster."""
+        left = pdf[pdf["_side"] == 0]
+        right = pdf[pdf["_side"] == 1]
+        if left.empty or right.empty:
+            return pd.DataFrame({"customer_id": pd.Series(dtype="int64"), "other": pd.Series(dtype="int32"),
+                                 "dist_sum": pd.Series(dtype="float64"), "cnt": pd.Series(dtype="int64")})
+        a = left[features].to_numpy(dtype=float)
+        b = right[features].to_numpy(dtype=float)
+        sq = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2.0 * (a @ b.T)
+        d = np.sqrt(np.maximum(sq, 0.0))
+        same = left["customer_id"].to_numpy()[:, None] == right["customer_id"].to_numpy()[None, :]
+        d = np.where(same, 0.0, d)
+        labels = right["cluster"].to_numpy()
+        out = []
+        for c in np.unique(labels):
+            mask = labels == c
+            cnt = mask.sum() - same[:, mask].sum(axis=1)
+            out.append(pd.DataFrame({"customer_id": left["customer_id"].to_numpy(), "other": int(c),
+                                     "dist_sum": d[:, mask].sum(axis=1), "cnt": cnt.astype("int64")}))
+        return pd.concat(out, ignore_index=True)
+
     data = points.join(labels, "customer_id").select("customer_id", "cluster", *FEATURES)
     n = data.count()
     blocks = max(1, -(-n // block_rows))
@@ -181,11 +183,11 @@ def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) ->
     cols = ["_pair", "_side", "customer_id", "cluster", *FEATURES]
     sums = (left.select(cols).unionByName(right.select(cols))
             .groupBy("_pair")
-            .applyInPandas(_pair_block_sums, "customer_id long, other int, dist_sum double, cnt long")
+            .applyInPandas(pair_block_sums, "customer_id long, other int, dist_sum double, cnt long")
             .groupBy("customer_id", "other").agg(F.sum("dist_sum").alias("_s"), F.sum("cnt").alias("_n")))
     own = data.select("customer_id", "cluster")
     per = sums.join(own, "customer_id").groupBy("customer_id", "cluster").agg(
-        F.max(F.when(F.col("other") == F.col("cluster"), F.col("_s") / F.col("_n"))).alias("_a"),
+        F.max(F.when(F.col("other") == F.col("cluster"), F.try_divide(F.col("_s"), F.col("_n")))).alias("_a"),
         F.max(F.when(F.col("other") == F.col("cluster"), F.col("_n"))).alias("_own_n"),
         F.min(F.when((F.col("other") != F.col("cluster")) & (F.col("_n") > 0), F.col("_s") / F.col("_n")))
         .alias("_b"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import (SNAPSHOT, average_rank_percentile, day_of, growth_pct,
+from marketlens.functions.common import (SNAPSHOT, average_rank_percentile, day_of, day_start, growth_pct,
                                          interpolated_quantiles, is_valid, plain_number_text, round_even,
                                          top_n, ts, utc_date)
 from marketlens.sources.tables import Marketplace
@@ -49,7 +49,7 @@ def customer_spend_summary(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
 
 def customer_spend_growth(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     """Spend at ages 0-30 against ages 31-60, with growth, per customer."""
-    aged = (_valid_until(m, as_of)
+    aged = (_valid_until(m, as_of).filter(F.col("created_at") >= day_start(as_of, 60))
             .withColumn("age", F.datediff(day_of(as_of), utc_date("created_at")))
             .filter(F.col("age").between(0, 60)))
     per = aged.groupBy("customer_id").agg(
@@ -74,6 +74,7 @@ def customer_monthly_trend(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     as_of_day = day_of(as_of)
     first_month = F.add_months(F.trunc(as_of_day, "month"), -(MONTHS - 1))
     orders = (_valid_until(m, as_of)
+              .filter(F.col("created_at") >= F.to_timestamp(first_month))
               .withColumn("_d", utc_date("created_at"))
               .filter((F.col("_d") >= first_month) & (F.col("_d") <= as_of_day)))
     sums = (orders.groupBy("customer_id", F.date_format("_d", "yyyy-MM").alias("month_label"))
