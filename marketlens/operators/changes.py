@@ -572,9 +572,10 @@ def merge_products(m: Marketplace, changes: DataFrame) -> DataFrame:
     inserts = (changes.filter(F.col("product_id").isNull())
                .join(approved, "actor_vendor_id", "left_semi")
                .filter(_supplied("name") & F.col("price").isNotNull()))
+    # New ids follow the largest existing id, offset by the (unique) change id.
     base_id = m.products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     new_rows = (inserts.crossJoin(F.broadcast(base_id))
-                .withColumn("id", F.col("_base") + F.row_number().over(Window.orderBy("ts", "change_id")))
+                .withColumn("id", F.col("_base") + F.abs(F.col("change_id")) + 1)
                 .select("id", F.col("actor_vendor_id").alias("vendor_id"), "name",
                         F.when(_supplied("category"), F.col("category")).alias("category"),
                         F.col("price").cast("decimal(10,2)"),
@@ -633,8 +634,8 @@ def onboard_accounts(m: Marketplace, signups: DataFrame) -> dict[str, DataFrame]
                  & ((F.col("role") != "vendor") | _supplied("business_name")))
     taken = m.accounts.select("email").distinct()
     fresh = signups.join(taken, "email", "left_anti").filter(static_ok)
-    first = Window.partitionBy("email").orderBy("ts", "signup_id")
-    winners = fresh.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).select("signup_id")
+    winners = (fresh.groupBy("email").agg(F.min(F.struct("ts", "signup_id")).alias("_first"))
+               .select(F.col("_first.signup_id").alias("signup_id")))
     judged = signups.join(winners.withColumn("accepted", F.lit(True)), "signup_id", "left").withColumn(
         "accepted", F.coalesce("accepted", F.lit(False)))
     cats = F.transform(F.split(F.col("categories_text"), ","), lambda x: F.trim(x))
@@ -642,14 +643,15 @@ def onboard_accounts(m: Marketplace, signups: DataFrame) -> dict[str, DataFrame]
         F.col("accepted") & (F.col("role") == "vendor"),
         F.coalesce(cats, F.array().cast("array<string>"))))
     base = m.accounts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    # New ids follow the largest existing id, offset by the (unique) sign-up id.
     new_accounts = (judged.filter("accepted").crossJoin(F.broadcast(base))
-                    .withColumn("id", F.col("_base") + F.row_number().over(Window.orderBy("ts", "signup_id")))
+                    .withColumn("id", F.col("_base") + F.abs(F.col("signup_id")) + 1)
                     .persist())
     accounts = new_accounts.select("id", "name", "email", "role", F.lit(None).cast("string").alias("phone"),
                                    F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     seller_base = m.sellers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_sbase"))
     sellers = (new_accounts.filter(F.col("role") == "vendor").crossJoin(F.broadcast(seller_base))
-               .withColumn("seller_id", F.col("_sbase") + F.row_number().over(Window.orderBy("ts", "signup_id")))
+               .withColumn("seller_id", F.col("_sbase") + F.abs(F.col("signup_id")) + 1)
                .select(F.col("seller_id").alias("id"), F.col("id").alias("user_id"), "business_name",
                        F.col("seller_categories").alias("categories"), F.lit("pending").alias("status"),
                        F.lit("10.00").cast("decimal(5,2)").alias("commission_rate"),

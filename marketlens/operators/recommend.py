@@ -26,7 +26,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import SNAPSHOT, day_of, global_top_n, is_valid, round_even, top_n, utc_date
+from marketlens.functions.common import (SNAPSHOT, cumulative_counts, day_of, global_top_n, is_valid, round_even,
+                                         top_n, utc_date)
 from marketlens.sources.tables import Marketplace
 
 COLLAB_WEIGHT = 0.7
@@ -414,7 +415,8 @@ def recommendation_backtest(m: Marketplace, as_of=SNAPSHOT, holdout: int = 14, k
               .groupBy("customer_id", "product_id").agg(F.sum("_s").alias("score")))
     # Zero-score candidates: the lowest ids the buyer has not bought, from a prefix
     # of the id-ordered training catalogue as long as k plus its basket.
-    ordered = items.withColumn("g_rank", F.row_number().over(Window.orderBy("product_id")))
+    ordered = (cumulative_counts(items, "product_id")
+               .select("product_id", (F.col("_below") + 1).alias("g_rank")))
     basket = mine_s.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_size"))
     zeros = (basket.withColumn("g_rank", F.explode(F.sequence(F.lit(1), F.lit(k) + F.col("_size"))))
              .join(ordered, "g_rank").select("customer_id", "product_id", F.lit(0.0).alias("score")))

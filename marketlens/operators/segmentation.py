@@ -8,6 +8,8 @@ placeholder feeds the scaling and the percentiles as well.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import EVENT_TYPES, SNAPSHOT, day_of, interpolated_quantiles, is_valid, ts, utc_date
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import Marketplace
 
 NO_ORDER_RECENCY = 9999
@@ -102,14 +105,17 @@ def kmeans_clusters(points: DataFrame, k: int | None = None, seed: int = SEED,
     if k < 2:
         return points.select("customer_id", F.lit(0).alias("cluster"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points).persist()
+
+    def fit(attempt: int):
+        model = KMeans(k=k, seed=seed + attempt, maxIter=50, tol=1e-6,
+                       featuresCol="features", predictionCol="cluster").fit(vectors)
+        return model.summary.trainingCost, attempt, model
+
     try:
-        best, best_cost = None, None
-        for attempt in range(restarts):
-            model = KMeans(k=k, seed=seed + attempt, maxIter=100, tol=1e-9,
-                           featuresCol="features", predictionCol="cluster").fit(vectors)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
+        # The seeded starts are independent jobs; submit them together.
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
+            fitted = list(pool.map(fit, range(restarts)))
+        best = min(fitted, key=lambda r: (r[0], r[1]))[2]
         labelled = best.transform(vectors).select("customer_id", F.col("cluster").cast("int"), *FEATURES)
         return lloyd_settle(labelled).select("customer_id", "cluster")
     finally:
@@ -119,6 +125,8 @@ def kmeans_clusters(points: DataFrame, k: int | None = None, seed: int = SEED,
 def lloyd_settle(labelled: DataFrame, steps: int = 3) -> DataFrame:
     """A few assignment/update steps in DataFrame form, so that every point ends
     up in the cluster whose centre (the mean of its points) is nearest."""
+    ensure_checkpoint_dir(labelled.sparkSession)
+    labelled = labelled.checkpoint()
     for _ in range(steps):
         centres = labelled.groupBy(F.col("cluster").alias("_c")).agg(
             *[F.avg(f).alias(f"_{f}") for f in FEATURES])
@@ -127,7 +135,8 @@ def lloyd_settle(labelled: DataFrame, steps: int = 3) -> DataFrame:
         nearest = (labelled.crossJoin(F.broadcast(centres))
                    .groupBy("customer_id", *FEATURES)
                    .agg(F.min_by("_c", F.struct(dist, F.col("_c"))).alias("cluster")))
-        labelled = nearest.select("customer_id", F.col("cluster").cast("int"), *FEATURES)
+        # Each step reads the previous one twice: materialize it once.
+        labelled = nearest.select("customer_id", F.col("cluster").cast("int"), *FEATURES).checkpoint()
     return labelled
 
 
