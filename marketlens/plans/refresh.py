@@ -43,16 +43,19 @@ def dashboard_panels(m: Marketplace, as_of=SNAPSHOT) -> dict[str, DataFrame]:
     by_choice = valid.join(hit, valid.id == hit.order_id).drop("order_id")
     sel = unfiltered.unionByName(by_choice)
     keys = ["horizon", "choice"]
-    grid = (m.spark.createDataFrame([(h,) for h, _ in HORIZONS], "horizon string")
-            .crossJoin(choices.unionByName(m.spark.createDataFrame([(None,)], "choice string"))))
+    # Four horizons: a fixed-size table.
+    horizons = m.spark.createDataFrame([(h,) for h, _ in HORIZONS], "horizon string").coalesce(1)
+    grid = (choices.unionByName(m.spark.createDataFrame([(None,)], "choice string"))
+            .crossJoin(F.broadcast(horizons)))
     kpi = sel.groupBy(*keys).agg(
         money_sum("total_amount").alias("total_gmv"), money_sum("commission_amount").alias("total_commission"),
         F.count_distinct("id").alias("total_orders"), F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("vendor_id").alias("total_vendors"),
         F.coalesce(round_half_up(F.avg("total_amount"), 2), F.lit(0.0)).alias("avg_order_value"))
     zero = F.lit(0).cast("decimal(20,2)")
-    kpi = (grid.join(kpi, grid.horizon.eqNullSafe(kpi.horizon) & grid.choice.eqNullSafe(kpi.choice), "left")
-           .select(grid.horizon, grid.choice.alias("category"),
+    kpi = kpi.withColumnRenamed("horizon", "_h").withColumnRenamed("choice", "_c")
+    kpi = (grid.join(kpi, F.col("horizon").eqNullSafe(F.col("_h")) & F.col("choice").eqNullSafe(F.col("_c")), "left")
+           .select("horizon", F.col("choice").alias("category"),
                    F.coalesce("total_gmv", zero).alias("total_gmv"),
                    F.coalesce("total_commission", zero).alias("total_commission"),
                    *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
@@ -68,10 +71,10 @@ def dashboard_panels(m: Marketplace, as_of=SNAPSHOT) -> dict[str, DataFrame]:
     share_g = sold.groupBy(*keys, F.coalesce("category", F.lit("Uncategorized")).alias("category")).agg(
         money_sum("subtotal").alias("revenue"), F.sum("quantity").cast("bigint").alias("units_sold"),
         F.count_distinct("order_id").alias("order_count"))
-    totals = share_g.groupBy(*keys).agg(F.sum("revenue").alias("_total"))
-    share = (share_g.join(totals, [share_g.horizon.eqNullSafe(totals.horizon),
-                                   share_g.choice.eqNullSafe(totals.choice)])
-             .select(share_g.horizon, share_g.choice, "category", "revenue", "units_sold", "order_count",
+    totals = (share_g.groupBy(*keys).agg(F.sum("revenue").alias("_total"))
+              .withColumnRenamed("horizon", "_h").withColumnRenamed("choice", "_c"))
+    share = (share_g.join(totals, F.col("horizon").eqNullSafe(F.col("_h")) & F.col("choice").eqNullSafe(F.col("_c")))
+             .select("horizon", "choice", "category", "revenue", "units_sold", "order_count",
                      F.when(F.col("_total") > 0, F.col("revenue").cast("double") * 100
                             / F.col("_total").cast("double")).otherwise(0.0).alias("share_pct")))
     products = sold.groupBy(*keys, "product_name", F.coalesce("category", F.lit("General")).alias("category")).agg(
