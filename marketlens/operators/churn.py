@@ -2,8 +2,9 @@
 
 A customer's gap is the span between first and last order divided by the number
 of orders; recency is scored against twice that gap (at least 14 days). The
-slowdown term of the original model compares row counts of two halves of the
-order history and is always 0, so the risk tops out at 65.
+score weighs recency at 0.65 and a slowdown term at 0.35; the slowdown term,
+which compares the order counts of the two halves of the history split at the
+middle order, is 0 for every history, so the score tops out at 65.
 """
 
 from __future__ import annotations
