@@ -364,3 +364,48 @@ SELECT round_even(cur * 100, 0) / 100 AS total_revenue_current,
        vendor_count
 FROM t
 """
+
+VENDOR_SCORECARD_SQL = VENDOR_GROWTH_BASE_SQL + """
+, pct AS (
+  SELECT vendor_id, 100.0 * ((RANK() OVER (ORDER BY revenue_current) - 1)
+             + (COUNT(*) OVER (PARTITION BY revenue_current) + 1) / 2.0) / COUNT(*) OVER () AS p
+  FROM growth),
+peer AS (
+  SELECT vendor_id, aov_current,
+         CASE WHEN COUNT(*) OVER (PARTITION BY category) > 1
+              THEN (SUM(aov_current) OVER (PARTITION BY category) - aov_current)
+                   / (COUNT(*) OVER (PARTITION BY category) - 1)
+              ELSE aov_current END AS avg_aov
+  FROM growth),
+wk AS (SELECT CAST(w AS INTEGER) AS week FROM range(12) t(w)),
+wo AS (
+  SELECT vendor_id, total_amount, (DATE '2025-07-01' - CAST(timezone('UTC', created_at) AS DATE)) // 7 AS week
+  FROM vendor_orders
+  WHERE status <> 'cancelled' AND created_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    AND DATE '2025-07-01' - CAST(timezone('UTC', created_at) AS DATE) BETWEEN 0 AND 83),
+ws AS (SELECT vendor_id, week, SUM(total_amount) AS rev FROM wo GROUP BY 1, 2),
+t AS (
+  SELECT g.vendor_id, 11 - wk.week AS x,
+         round_even(COALESCE(CAST(ws.rev AS DOUBLE), 0.0) * 100, 0) / 100 AS y
+  FROM growth g CROSS JOIN wk LEFT JOIN ws ON ws.vendor_id = g.vendor_id AND ws.week = wk.week),
+fit AS (SELECT vendor_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icept, AVG(y) AS mean,
+               MAX(ABS(y)) AS peak FROM t GROUP BY vendor_id)
+SELECT g.vendor_id, g.vendor_name, g.category,
+       round_even(g.revenue_current * 100, 0) / 100 AS revenue_current,
+       round_even(g.revenue_prior * 100, 0) / 100 AS revenue_prior,
+       g.orders_current,
+       round_even(g.aov_current * 100, 0) / 100 AS aov_current,
+       round_even(g.growth_pct * 100, 0) / 100 AS growth_pct,
+       round_even(pct.p * 100, 0) / 100 AS revenue_percentile,
+       round_even(peer.avg_aov * 100, 0) / 100 AS category_avg_aov,
+       round_even(CASE WHEN peer.avg_aov > 0 THEN (peer.aov_current - peer.avg_aov) / peer.avg_aov * 100.0
+                       ELSE 0.0 END * 100, 0) / 100 AS aov_vs_category_pct,
+       CASE WHEN fit.peak = 0 THEN 0.0 ELSE round_even((
+            greatest(0.0, fit.icept + fit.slope * 12) + greatest(0.0, fit.icept + fit.slope * 13)
+          + greatest(0.0, fit.icept + fit.slope * 14) + greatest(0.0, fit.icept + fit.slope * 15)
+          + 2.0 / 7.0 * greatest(0.0, fit.icept + fit.slope * 16)) * 100, 0) / 100 END AS projected_revenue_30d,
+       CASE WHEN fit.peak = 0 THEN 'insufficient_data'
+            WHEN fit.slope > 0.02 * fit.mean THEN 'rising'
+            WHEN fit.slope < -0.02 * fit.mean THEN 'falling' ELSE 'stable' END AS projected_trend_direction
+FROM growth g JOIN pct USING (vendor_id) JOIN peer USING (vendor_id) JOIN fit USING (vendor_id)
+"""

@@ -275,16 +275,19 @@ def hybrid_scores(m: Marketplace, n: int = 8, basket_cap: int | None = None,
     buyers, _ = buyers_and_purchases(m)
     idle = (buyers.join(per_buyer, "customer_id", "left_anti")
             .crossJoin(F.broadcast(low.filter(F.col("g_rank") <= n).select("product_id"))))
-    cands = (collab.select("customer_id", "product_id")
-             .unionByName(near).unionByName(far).unionByName(idle).distinct()
+    content_cands = near.unionByName(far).unionByName(idle).distinct()
+    # One row per candidate: co-purchase sums joined to the content candidates.
+    cands = (collab.join(content_cands, ["customer_id", "product_id"], "full")
              .join(bought, ["customer_id", "product_id"], "left_anti"))
-
-    scored = (cands.join(collab, ["customer_id", "product_id"], "left")
-              .join(catalog.select("product_id", "cat", "t"), "product_id")
-              .join(per_cat.select("customer_id", "cat", "A"), ["customer_id", "cat"], "left")
-              .join(per_buyer.select("customer_id", "B"), "customer_id", "left")
+    # Per buyer: B and the per-category A as a map, so one join brings both.
+    params = per_buyer.select("customer_id", "B").join(
+        per_cat.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("cat", "A"))).alias("_A")),
+        "customer_id", "left")
+    scored = (cands.join(catalog.select("product_id", "cat", "t"), "product_id")
+              .join(params, "customer_id", "left")
               .crossJoin(F.broadcast(flag)))
-    content = F.coalesce("A", F.lit(0.0)) * F.cos("t") + F.coalesce("B", F.lit(0.0)) * F.sin("t")
+    a = F.coalesce(F.try_element_at(F.col("_A"), F.col("cat")), F.lit(0.0))
+    content = a * F.cos("t") + F.coalesce("B", F.lit(0.0)) * F.sin("t")
     score = F.when(F.col("_collab"),
                    F.lit(COLLAB_WEIGHT) * F.coalesce("collab", F.lit(0.0)) + F.lit(CONTENT_WEIGHT) * content) \
         .otherwise(content)
