@@ -116,34 +116,36 @@ def plain_number_text(col: Column) -> Column:
         F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed))
 
 
-def cumulative_counts(values: DataFrame, value_col: str, buckets: int = 64) -> DataFrame:
-    """Distinct values with their tie count, the count of smaller values and the total.
-
-    Returns ``(value_col, _ties, _below, _n)``. Exact and distributed: values are
-    counted per distinct value, split into value ranges by approximate quantiles,
-    numbered within each range by a partitioned window, and offset by the running
-    total of the ranges before it. Only the range totals (``buckets`` rows) meet in
-    one place.
+def cumulative_counts(values: DataFrame, value_col: str, buckets: int = 64,
+                      group: str | None = None) -> DataFrame:
+    """Distinct values with their tie count, the count of smaller values and the total,
+    per ``group`` if given.
+
+    Returns ``([group,] value_col, _ties, _below, _n)``. Exact and distributed:
+    values are counted per distinct value, split into value ranges by approximate
+    quantiles, numbered within each range by a partitioned window, and offset by the
+    running total of the ranges before it. Only the range totals (``buckets`` rows
+    per group) meet in one place.
     """
-    counts = values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_ties"))
+    keys = [group] if group else []
+    counts = values.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_ties"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx(F.col(value_col).cast("double"), probs, 10000)
-                        .alias("_bounds"))
-    ranged = (counts.crossJoin(F.broadcast(bounds))
-              .withColumn("_bucket", F.size(F.filter(
-                  "_bounds", lambda b: b < F.col(value_col).cast("double"))))
-              .drop("_bounds"))
-    inner = Window.partitionBy("_bucket").orderBy(value_col).rowsBetween(
+    bounds = counts.groupBy(*keys).agg(
+        F.percentile_approx(F.col(value_col).cast("double"), probs, 10000).alias("_bounds"))
+    # One row of bounds per group: a small broadcast.
+    ranged = counts.join(F.broadcast(bounds), keys) if keys else counts.crossJoin(F.broadcast(bounds))
+    ranged = (ranged.withColumn("_bucket", F.size(F.filter(
+        "_bounds", lambda b: b < F.col(value_col).cast("double")))).drop("_bounds"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below_in", F.coalesce(F.sum("_ties").over(inner), F.lit(0)))
-    totals = ranged.groupBy("_bucket").agg(F.sum("_ties").alias("_bucket_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "_bucket").agg(F.sum("_ties").alias("_bucket_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (totals
                .withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)))
-               .withColumn("_n", F.sum("_bucket_n").over(Window.partitionBy())))
-    return (ranged.join(F.broadcast(offsets.select("_bucket", "_offset", "_n")), "_bucket")
-            .select(value_col, "_ties", (F.col("_below_in") + F.col("_offset")).alias("_below"),
-                    "_n"))
+               .withColumn("_n", F.sum("_bucket_n").over(Window.partitionBy(*keys))))
+    return (ranged.join(F.broadcast(offsets.select(*keys, "_bucket", "_offset", "_n")), [*keys, "_bucket"])
+            .select(*keys, value_col, "_ties", (F.col("_below_in") + F.col("_offset")).alias("_below"), "_n"))
 
 
 def average_rank_percentile(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
@@ -155,28 +157,42 @@ def average_rank_percentile(df: DataFrame, value_col: str, out_col: str) -> Data
 
 
 def interpolated_quantiles(df: DataFrame, value_col: str, probs: dict[str, float]) -> DataFrame:
-    """One row with a column per named quantile, linearly interpolated between order
-    statistics at position ``q * (n - 1)``; null columns over no rows.
+    """One row with a column per named quantile of one column; see
+    :func:`quantiles_of_columns`."""
+    return quantiles_of_columns(df, {value_col: probs})
 
-    Read from the distributed cumulative counts, so no task holds all values.
+
+def quantiles_of_columns(df: DataFrame, wanted: dict[str, dict[str, float]]) -> DataFrame:
+    """One row with a column per named quantile, for several columns in one pass.
+
+    Quantiles interpolate linearly between order statistics at position
+    ``q * (n - 1)``; a column is null over no rows. The columns are stacked as
+    ``(metric, value)`` and read from distributed cumulative counts, so no task
+    holds all values.
     """
-    cum = cumulative_counts(df.select(value_col), value_col)
+    cols = list(wanted)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_value")) for c in cols])).alias("_s"))
+    stacked = stacked.select("_s._metric", "_s._value").filter(F.col("_value").isNotNull())
+    cum = cumulative_counts(stacked, "_value", group="_metric")
     spark = df.sparkSession
-    qs = spark.createDataFrame([(k, float(v)) for k, v in probs.items()], "_q string, _p double")
+    qs = spark.createDataFrame([(c, k, float(v)) for c, probs in wanted.items() for k, v in probs.items()],
+                               "_metric string, _q string, _p double").coalesce(1)
     pos = F.col("_p") * (F.col("_n") - 1)
     lo, hi = F.floor(pos), F.ceil(pos)
 
     def covers(index: Column) -> Column:
         return (F.col("_below") <= index) & (index < F.col("_below") + F.col("_ties"))
 
-    picked = (cum.crossJoin(F.broadcast(qs))
+    # A handful of requested quantiles: a bounded broadcast.
+    picked = (cum.join(F.broadcast(qs), "_metric")
               .withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_frac", pos - lo)
               .filter(covers(F.col("_lo")) | covers(F.col("_hi")))
               .groupBy("_q")
-              .agg(F.max(F.when(covers(F.col("_lo")), F.col(value_col).cast("double"))).alias("_vlo"),
-                   F.max(F.when(covers(F.col("_hi")), F.col(value_col).cast("double"))).alias("_vhi"),
+              .agg(F.max(F.when(covers(F.col("_lo")), F.col("_value"))).alias("_vlo"),
+                   F.max(F.when(covers(F.col("_hi")), F.col("_value"))).alias("_vhi"),
                    F.first("_frac").alias("_frac"))
               .withColumn("_v", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
+    names = [k for probs in wanted.values() for k in probs]
     # A global aggregate: exactly one row, nulls over no input.
-    return picked.agg(*[F.max(F.when(F.col("_q") == k, F.col("_v"))).cast("double").alias(k)
-                        for k in probs])
+    return picked.agg(*[F.max(F.when(F.col("_q") == k, F.col("_v"))).cast("double").alias(k) for k in names])

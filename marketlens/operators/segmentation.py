@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import EVENT_TYPES, SNAPSHOT, day_of, interpolated_quantiles, is_valid, ts, utc_date
+from marketlens.functions.common import EVENT_TYPES, SNAPSHOT, day_of, is_valid, quantiles_of_columns, ts, utc_date
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import Marketplace
 
@@ -122,7 +122,7 @@ def kmeans_clusters(points: DataFrame, k: int | None = None, seed: int = SEED,
         vectors.unpersist()
 
 
-def lloyd_settle(labelled: DataFrame, steps: int = 3) -> DataFrame:
+def lloyd_settle(labelled: DataFrame, steps: int = 2) -> DataFrame:
     """A few assignment/update steps in DataFrame form, so that every point ends
     up in the cluster whose centre (the mean of its points) is nearest."""
     ensure_checkpoint_dir(labelled.sparkSession)
@@ -232,10 +232,9 @@ def sampled_silhouette(points: DataFrame, labels: DataFrame, limit: int = 20000)
 
 def segment_labels(rfm: DataFrame) -> DataFrame:
     """Rule-based label from population percentiles; the first matching rule wins."""
-    r = interpolated_quantiles(rfm, "recency_days", {"r50": 0.5, "r75": 0.75})
-    f = interpolated_quantiles(rfm, "frequency", {"f50": 0.5})
-    mq = interpolated_quantiles(rfm, "monetary", {"m75": 0.75})
-    thresholds = r.crossJoin(f).crossJoin(mq)
+    thresholds = quantiles_of_columns(rfm, {"recency_days": {"r50": 0.5, "r75": 0.75},
+                                            "frequency": {"f50": 0.5}, "monetary": {"m75": 0.75}})
+    # One row of thresholds: a bounded broadcast.
     joined = rfm.crossJoin(F.broadcast(thresholds))
     rec, freq, mon = F.col("recency_days"), F.col("frequency"), F.col("monetary").cast("double")
     label = (F.when((mon >= F.col("m75")) & (rec <= F.col("r50")), "Champions")
