@@ -183,28 +183,61 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def resolve_stock_competition(spark, demands: DataFrame, candidates: DataFrame) -> DataFrame:
+def resolve_stock_competition(spark, demands: DataFrame, candidates: DataFrame, buckets: int = 64) -> DataFrame:
     """Serially exact acceptance of candidate requests competing for resources.
 
     ``demands``: ``(request_id, requested_at, res_kind, res_id, qty, stock)`` — one
     row per request and resource it draws on. ``candidates``: ``(request_id)``.
     Returns ``(request_id, accepted)`` for every candidate.
+
+    Running demand per resource is a prefix sum in request order. So that one
+    resource claimed by a large share of the requests is not one task's sort,
+    each resource's rows are cut once into time ranges (approximate quantiles);
+    prefix sums run inside each range and are offset by the totals of the ranges
+    before it (at most ``buckets`` rows per resource). Each round settles, per
+    resource, the first violator and every later claimant asking for more than the
+    stock left before it, so the number of rounds follows the largest quantity,
+    not the number of rejected requests.
     """
     ensure_checkpoint_dir(spark)
-    demands = demands.checkpoint()
+    res = ["res_kind", "res_id"]
+    at = F.unix_micros("requested_at").cast("double")
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = demands.groupBy(*res).agg(F.percentile_approx(at, probs, 10000).alias("_bounds"))
+    demands = (demands.join(bounds, res)
+               .withColumn("_rb", F.size(F.filter("_bounds", lambda b: b < at))).drop("_bounds")
+               .checkpoint())
     everyone = candidates.select("request_id").distinct().checkpoint()
     alive = everyone
     remaining = alive.count()
-    res = Window.partitionBy("res_kind", "res_id").orderBy("requested_at", "request_id")
-    running = res.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = res.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*res, "_rb").orderBy("requested_at", "request_id")
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy(*res).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     for _ in range(MAX_ROUNDS):
-        live = demands.join(alive, "request_id", "left_semi")
-        over = live.withColumn("_over", F.sum("qty").over(running) > F.col("stock"))
+        live = (demands.join(alive, "request_id", "left_semi")
+                .withColumn("_cum", F.sum("qty").over(running)))
+        offsets = (live.groupBy(*res, "_rb").agg(F.sum("qty").alias("_rq"))
+                   .withColumn("_off", F.coalesce(F.sum("_rq").over(ranges_before), F.lit(0))).drop("_rq"))
+        over = (live.join(offsets, [*res, "_rb"])
+                .withColumn("_over", F.col("_cum") + F.col("_off") > F.col("stock")))
         per_req = over.groupBy("request_id").agg(F.max(F.col("_over").cast("int")).alias("_viol"))
         flagged = (over.join(per_req, "request_id")
-                   .withColumn("_earlier_viol", F.coalesce(F.max("_viol").over(earlier), F.lit(0))))
-        doomed = flagged.filter(F.col("_over") & (F.col("_earlier_viol") == 0)).select("request_id")
+                   .withColumn("_ev_in", F.coalesce(F.max("_viol").over(earlier), F.lit(0))))
+        prior = (flagged.groupBy(*res, "_rb").agg(F.max("_viol").alias("_rv"))
+                 .withColumn("_ev_before", F.coalesce(F.max("_rv").over(ranges_before), F.lit(0))).drop("_rv"))
+        flagged = flagged.join(prior, [*res, "_rb"])
+        clear_before = F.greatest("_ev_in", "_ev_before") == 0
+        first = flagged.filter(F.col("_over") & clear_before)
+        # At a resource's first violator every earlier claimant is a certain accept, so
+        # the stock left there is exact, and it can only shrink later: every later
+        # claimant asking for more is rejected too.
+        anchors = first.select(*res, F.col("requested_at").alias("_a_at"), F.col("request_id").alias("_a_id"),
+                               (F.col("stock") - (F.col("_cum") + F.col("_off") - F.col("qty"))).alias("_left"))
+        after = F.struct("requested_at", "request_id") > F.struct("_a_at", "_a_id")
+        beyond = (flagged.join(anchors, res).filter(after & (F.col("qty") > F.col("_left")))
+                  .select("request_id"))
+        doomed = first.select("request_id").unionByName(beyond)
         alive = alive.join(doomed, "request_id", "left_anti").checkpoint()
         left = alive.count()
         if left == remaining:

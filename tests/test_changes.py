@@ -205,3 +205,31 @@ def test_order_status_batch_matches_serial(spark, root, folder):
         expect = (w["status"],) + tuple(None if w[k] is None else _naive(w[k]) for k in
                                         ("confirmed_at", "shipped_at", "delivered_at", "cancelled_at", "updated_at"))
         assert row[1:] == expect, (row, expect)
+
+
+def test_stock_competition_hot_product_matches_serial(spark):
+    # Made-up requests: most claim one hot product; some also claim a second one.
+    import datetime as dt
+    import random
+    rnd = random.Random(3)
+    stock = {1: 40, 2: 9}
+    rows, wants = [], []
+    for rid in range(120):
+        at = dt.datetime(2025, 7, 1) + dt.timedelta(minutes=rnd.randint(0, 50))
+        claims = {1: rnd.randint(1, 3)}
+        if rnd.random() < 0.3:
+            claims[2] = rnd.randint(1, 2)
+        wants.append((at, rid, claims))
+        rows += [(rid, at, "product", p, q, stock[p]) for p, q in claims.items()]
+    demands = spark.createDataFrame(rows, "request_id long, requested_at timestamp, res_kind string, "
+                                          "res_id long, qty long, stock long")
+    got = {r.request_id: r.accepted for r in
+           changes.resolve_stock_competition(spark, demands, demands.select("request_id"), buckets=4).collect()}
+    left, want = dict(stock), {}
+    for at, rid, claims in sorted(wants, key=lambda w: (w[0], w[1])):
+        ok = all(q <= left[p] for p, q in claims.items())
+        if ok:
+            for p, q in claims.items():
+                left[p] -= q
+        want[rid] = ok
+    assert got == want
