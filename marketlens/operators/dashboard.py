@@ -51,9 +51,13 @@ def selected_lines(m: Marketplace, start=DEFAULT_START, end=DEFAULT_END,
 
 
 def kpi_summary(m: Marketplace, start=DEFAULT_START, end=DEFAULT_END,
-                category: str | None = None) -> DataFrame:
-    """Six headline figures; one row, zeros when nothing is selected."""
-    rows = selected_orders(m, start, end, category)
+                category: str | None = None, dedupe_orders: bool = False) -> DataFrame:
+    """Six headline figures; one row, zeros when nothing is selected.
+
+    With a category, an order's amounts count once per matching line, as the
+    dashboard shows them; ``dedupe_orders`` counts each matching order once.
+    """
+    rows = selected_orders(m, start, end, category, dedupe_orders)
     return rows.agg(
         money_sum("total_amount").alias("total_gmv"),
         money_sum("commission_amount").alias("total_commission"),

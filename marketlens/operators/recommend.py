@@ -359,10 +359,13 @@ def similar_products(m: Marketplace, n: int = 5) -> DataFrame:
             .unionByName(empty))
 
 
-def trending_products(m: Marketplace, n: int = 8) -> DataFrame:
-    """Sellable products with the most units ever sold (cancelled lines included),
-    unsold ones as zero, newest first on ties."""
-    units = m.lines.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+def trending_products(m: Marketplace, n: int = 8, exclude_cancelled: bool = False) -> DataFrame:
+    """Sellable products with the most units ever sold (cancelled lines included
+    unless ``exclude_cancelled``), unsold ones as zero, newest first on ties."""
+    lines = m.lines.filter(F.col("product_id").isNotNull())
+    if exclude_cancelled:
+        lines = lines.join(m.orders.filter(is_valid()).select(F.col("id").alias("order_id")), "order_id")
+    units = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("_units"))
     sellable = sellable_products(m)
     rows = (sellable.join(units, "product_id", "left")

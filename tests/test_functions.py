@@ -118,3 +118,22 @@ def test_silhouette_matches_brute_force(spark, block_rows):
     got = silhouette(points, lab, block_rows=block_rows).first()
     assert got.n_clusters == 3
     assert got.silhouette_score == pytest.approx(_brute_silhouette(pts, labels))
+
+
+def test_kpi_dedupe_and_trending_options(spark, root):
+    import os
+    from marketlens.operators import dashboard, recommend
+    from marketlens.sources.tables import load_marketplace
+    m = load_marketplace(spark, os.path.join(root, "odd"))
+    cat = m.lines.filter(F.col("category").isNotNull()).groupBy("category").count().orderBy(
+        F.desc("count"), "category").first()["category"]
+    per_line = dashboard.kpi_summary(m, category=cat).first()
+    once = dashboard.kpi_summary(m, category=cat, dedupe_orders=True).first()
+    assert once.total_orders == per_line.total_orders
+    assert once.total_gmv <= per_line.total_gmv
+    every = 10 ** 6
+    valid = recommend.trending_products(m, every, exclude_cancelled=True).select(
+        "product_id", F.col("units_sold").alias("valid_units"))
+    both = recommend.trending_products(m, every).join(valid, "product_id")
+    assert both.count() == recommend.sellable_products(m).count()
+    assert both.filter(F.col("valid_units") > F.col("units_sold")).count() == 0
