@@ -262,3 +262,17 @@ SELECT COUNT(*) AS products_validated, round_even(AVG(abs(pred - act)) * 100, 0)
        round_even(AVG(CASE WHEN act > 0 THEN abs(pred - act) / act * 100.0 END) * 10, 0) / 10 AS mape_pct
 FROM e
 """
+
+REPLENISHMENT_SUMMARY_SQL = "WITH plan AS (" + REPLENISHMENT_PLAN_SQL + """)
+SELECT vendor_id, COUNT(*) AS products_analyzed,
+       COUNT(*) FILTER (WHERE needs_replenishment) AS products_needing_replenishment,
+       COUNT(*) - COUNT(*) FILTER (WHERE needs_replenishment) AS healthy
+FROM plan GROUP BY ROLLUP (vendor_id)
+"""
+
+STOCKOUT_RISK_SQL = "WITH plan AS (" + REPLENISHMENT_PLAN_SQL + """)
+SELECT vendor_id, CAST(rank AS INTEGER) AS rank, product_id, product_name, days_until_stockout
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY vendor_id ORDER BY days_until_stockout, product_id) AS rank
+      FROM plan WHERE days_until_stockout IS NOT NULL)
+WHERE rank <= 6
+"""
