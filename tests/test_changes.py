@@ -12,7 +12,7 @@ import pytest
 from marketlens.operators import changes
 from marketlens.sources.tables import load_marketplace
 
-from conftest import rows_of
+from support import rows_of
 
 FOLDERS = ["sf0.001", "odd"]
 
