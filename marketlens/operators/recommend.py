@@ -415,19 +415,20 @@ def recommendation_backtest(m: Marketplace, as_of=SNAPSHOT, holdout: int = 14, k
     mine = matrix.select("customer_id", "product_id")
     subjects = mine.select("customer_id").distinct().join(test.select("customer_id").distinct(), "customer_id")
     mine_s = mine.join(subjects, "customer_id", "left_semi")
-    collab = (mine_s.withColumnRenamed("product_id", "_b")
-              .join(sims.select(F.col("product_id").alias("_b"), F.col("other_id").alias("product_id"),
-                                F.col("score").alias("_s")), "_b")
-              .groupBy("customer_id", "product_id").agg(F.sum("_s").alias("score")))
+    expanded = (mine_s.withColumnRenamed("product_id", "_b")
+                .join(sims.select(F.col("product_id").alias("_b"), F.col("other_id").alias("product_id"),
+                                  F.col("score").alias("_s")), "_b")
+                .select("customer_id", "product_id", "_s"))
     # Zero-score candidates: the lowest ids the buyer has not bought, from a prefix
     # of the id-ordered training catalogue as long as k plus its basket.
     ordered = (cumulative_counts(items, "product_id")
                .select("product_id", (F.col("_below") + 1).alias("g_rank")))
     basket = mine_s.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_size"))
     zeros = (basket.withColumn("g_rank", F.explode(F.sequence(F.lit(1), F.lit(k) + F.col("_size"))))
-             .join(ordered, "g_rank").select("customer_id", "product_id", F.lit(0.0).alias("score")))
-    cands = (collab.unionByName(zeros)
-             .groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+             .join(ordered, "g_rank").select("customer_id", "product_id", F.lit(0.0).alias("_s")))
+    # Zero rows add nothing to a sum: one aggregation gives every candidate's score.
+    cands = (expanded.unionByName(zeros)
+             .groupBy("customer_id", "product_id").agg(F.sum("_s").alias("score"))
              .join(mine_s, ["customer_id", "product_id"], "left_anti"))
     top = top_n(cands.withColumn("_key", F.round("score", 9)), ["customer_id"],
                 [F.desc("_key"), F.asc("product_id")], k)
