@@ -391,8 +391,9 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     A checkout sees its customer's cart as the cart requests before it left it;
     an accepted checkout empties that cart. Acceptance and the carts it empties are
     settled together: carts are re-folded with the accepted checkouts as clearing
-    steps until the accepted set no longer changes. Product status for cart adds
-    is the snapshot status.
+    steps until the accepted set no longer changes. A product that an accepted
+    checkout sells out is out of stock from that moment, so later cart adds of it
+    are refused; its sell-out moment is settled in the same loop.
     """
     reqs = once(requests if requests is not None else m.shopper_requests).persist()
     checkouts = reqs.filter(F.col("action") == "checkout")
@@ -401,11 +402,13 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
             .unionByName(cart_reqs.select("customer_id", "product_id")).distinct())
     probes = keys.join(checkouts.select("customer_id", "request_id", "requested_at"), "customer_id")
     accepted_ids = m.spark.createDataFrame([], "request_id long")
+    sold_out = m.spark.createDataFrame([], "product_id long, _gone struct<requested_at:timestamp,request_id:bigint>")
     ensure_checkpoint_dir(m.spark)
     for _ in range(MAX_ROUNDS):
         ok = accepted_ids.withColumn("_ok", F.lit(True))
-        steps = (cart_reqs.select("customer_id", "product_id", "requested_at", "request_id", "action",
-                                  "quantity", "product_ok")
+        adds = _judge_adds(cart_reqs, sold_out)
+        steps = (adds.select("customer_id", "product_id", "requested_at", "request_id", "action",
+                             "quantity", "product_ok")
                  .unionByName(probes.join(ok, "request_id", "left").select(
                      "customer_id", "product_id", "requested_at", "request_id",
                      F.when(F.col("_ok"), "clear").otherwise("probe").alias("action"),
@@ -414,9 +417,12 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
         lines = _checkout_carts(m, seen)
         verdict = validate_checkouts(m, checkouts, lines, cart_resource=False).checkpoint()
         new_ids = verdict.filter("ok").select("request_id").checkpoint()
+        new_sold = _sell_out_moments(lines, new_ids, checkouts).checkpoint()
         changed = (new_ids.join(accepted_ids, "request_id", "left_anti").limit(1).count()
-                   + accepted_ids.join(new_ids, "request_id", "left_anti").limit(1).count())
-        accepted_ids = new_ids
+                   + accepted_ids.join(new_ids, "request_id", "left_anti").limit(1).count()
+                   + new_sold.exceptAll(sold_out).limit(1).count()
+                   + sold_out.exceptAll(new_sold).limit(1).count())
+        accepted_ids, sold_out = new_ids, new_sold
         if changed == 0:
             break
     else:
@@ -426,8 +432,9 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     clears = probes.join(accepted_ids, "request_id", "left_semi").select(
         "customer_id", "product_id", "requested_at", "request_id", F.lit("clear").alias("action"),
         F.lit(None).cast("int").alias("quantity"), F.lit(True).alias("product_ok"))
-    final_ops = _sorted_ops(cart_reqs.select("customer_id", "product_id", "requested_at", "request_id", "action",
-                                             "quantity", "product_ok").unionByName(clears),
+    final_ops = _sorted_ops(_judge_adds(cart_reqs, sold_out).select(
+        "customer_id", "product_id", "requested_at", "request_id", "action", "quantity", "product_ok")
+        .unionByName(clears),
                             ["customer_id", "product_id"], ["action", "quantity", "product_ok"])
     folded = _fold_carts(m.cart_items, final_ops)
     carts = (folded.filter(F.col("_state.exists"))
@@ -447,6 +454,31 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     }
 
 
+def _judge_adds(cart_reqs: DataFrame, sold_out: DataFrame) -> DataFrame:
+    """Cart requests whose add is allowed only for a product active at the snapshot
+    and not sold out by an accepted checkout before the request."""
+    moment = F.struct("requested_at", "request_id")
+    return (cart_reqs.join(sold_out, "product_id", "left")
+            .withColumn("product_ok", F.coalesce(F.col("_active"), F.lit(False))
+                        & (F.col("_gone").isNull() | (moment < F.col("_gone"))))
+            .drop("_gone"))
+
+
+def _sell_out_moments(lines: DataFrame, accepted_ids: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Per product, the accepted checkout that brings its stock to 0 or less.
+
+    A product's accepted lines number at most its stock, since each takes a unit
+    or more, so the running sum per product stays small.
+    """
+    taken = (lines.join(accepted_ids, "request_id", "left_semi")
+             .join(checkouts.select("request_id", "requested_at"), "request_id"))
+    upto = Window.partitionBy("product_id").orderBy("requested_at", "request_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (taken.withColumn("_used", F.sum("quantity").over(upto))
+            .filter(F.col("stock") - F.col("_used") <= 0)
+            .groupBy("product_id").agg(F.min(F.struct("requested_at", "request_id")).alias("_gone")))
+
+
 def _cart_probe_fold(carts: DataFrame, steps: DataFrame) -> DataFrame:
     """The cart rows each checkout sees: fold cart steps per key and record the row
     state at each probe or clear step (the checkout's own moment)."""

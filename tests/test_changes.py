@@ -233,3 +233,40 @@ def test_stock_competition_hot_product_matches_serial(spark):
                 left[p] -= q
         want[rid] = ok
     assert got == want
+
+
+def test_sold_out_product_refuses_later_cart_adds(spark):
+    # Made-up marketplace: one seller, a product with two units and a cheaper one.
+    import datetime as dt
+    import tempfile
+    from marketlens.sources.tables import ddl
+    folder = tempfile.mkdtemp(prefix="sold-out-")
+    t = [dt.datetime(2025, 7, 2, 9, m) for m in range(10)]
+    tables = {
+        "sellers": [(1, 50, "Shop", None, ["Kitchen"], None, None, None, None, Decimal("10.00"), "approved", None,
+                     t[0], t[0], t[0], t[0])],
+        "products": [(100, 1, "Kettle", None, "Kitchen", Decimal("5.00"), 2, None, "active", t[0], t[0]),
+                     (101, 1, "Cup", None, "Kitchen", Decimal("3.00"), 10, None, "active", t[0], t[0])],
+        "cart_items": [(1, 7, 100, 2, t[0], t[0])],
+        "wishlist_items": [],
+        "shopper_requests": [
+            (5, 9, 100, "cart_add", 1, None, None, None, t[1]),
+            (1, 7, None, "checkout", None, "A", "Street 1", "123", t[2]),
+            (2, 8, 100, "cart_add", 1, None, None, None, t[3]),
+            (3, 8, 101, "cart_add", 1, None, None, None, t[4]),
+            (4, 8, None, "checkout", None, "B", "Street 2", "456", t[5]),
+            (6, 9, None, "checkout", None, "C", "Street 3", "789", t[6]),
+        ],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, ddl(name)).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    carts, _, verdicts, orders = serial_shopper(folder)
+    out = changes.checkout_batch(load_marketplace(spark, folder))
+    got_orders = sorted(rows_of(out["orders"].select(
+        "request_id", "customer_id", "vendor_id", "total_amount", "commission_amount", "vendor_earning",
+        "line_count")))
+    assert got_orders == sorted(orders)
+    assert [o[0] for o in sorted(orders)] == [1, 4]
+    got_carts = {(r[0], r[1]): r[2] for r in rows_of(out["cart_items"].select("customer_id", "product_id",
+                                                                              "quantity"))}
+    assert got_carts == {k: v["q"] for k, v in carts.items()}
