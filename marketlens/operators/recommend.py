@@ -554,3 +554,40 @@ SELECT r.customer_id, CAST(r.rank AS INTEGER) AS rank, r.product_id, s.name, s.c
 FROM r JOIN sellable s ON s.product_id = r.product_id
 WHERE r.rank <= 8
 """
+
+SIMILAR_PRODUCTS_SQL = "WITH " + _SELLABLE_SQL + """,
+cs AS (""" + COPURCHASE_SIMILARITY_SQL + """),
+cont AS (""" + CONTENT_SIMILARITY_SQL + """),
+collab AS (SELECT product_id, other_id, score,
+                  ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY round(score, 9) DESC, other_id) AS r
+           FROM cs),
+rel AS (
+  SELECT product_id, 'collaborative' AS method, r, other_id, score FROM collab WHERE r <= 5
+  UNION ALL
+  SELECT product_id, 'content_based' AS method, rank AS r, other_id, score FROM cont
+  WHERE product_id NOT IN (SELECT product_id FROM cs))
+SELECT s.product_id, s.name AS product_name, COALESCE(rel.method, 'content_based') AS method,
+       CAST(COALESCE(rel.r, 0) AS INTEGER) AS rank, rel.other_id, o.name AS other_name,
+       round_even(rel.score * 10000, 0) / 10000 AS score
+FROM sellable s LEFT JOIN rel ON rel.product_id = s.product_id
+LEFT JOIN sellable o ON o.product_id = rel.other_id
+"""
+
+RECOMMENDATIONS_RUN_SQL = """
+SELECT customer_id, 'hybrid' AS source, rank, product_id, name, category, price, vendor_name, score
+FROM (""" + HYBRID_RECOMMENDATIONS_SQL + """)
+UNION ALL
+SELECT customer_id, 'cold_start' AS source, rank, product_id, name, category, price, vendor_name, score
+FROM (""" + COLD_START_RECOMMENDATIONS_SQL + ")"
+
+RECOMMENDATION_FEED_SQL = """
+WITH stored AS (""" + RECOMMENDATIONS_RUN_SQL + """),
+trend AS (""" + TRENDING_PRODUCTS_SQL + """),
+people AS (SELECT id AS customer_id FROM accounts WHERE role = 'customer')
+SELECT s.customer_id, 'model' AS source, s.rank, s.product_id, s.score
+FROM stored s WHERE s.customer_id IN (SELECT customer_id FROM people)
+UNION ALL
+SELECT p.customer_id, 'trending_fallback' AS source, t.rank, t.product_id, CAST(NULL AS DOUBLE) AS score
+FROM people p CROSS JOIN trend t
+WHERE p.customer_id NOT IN (SELECT customer_id FROM stored)
+"""
