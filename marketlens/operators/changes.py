@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import ORDER_STATUSES
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import DOMAINS, Marketplace
 
