@@ -137,3 +137,20 @@ def test_kpi_dedupe_and_trending_options(spark, root):
     both = recommend.trending_products(m, every).join(valid, "product_id")
     assert both.count() == recommend.sellable_products(m).count()
     assert both.filter(F.col("valid_units") > F.col("units_sold")).count() == 0
+
+
+def test_kmeans_partition_invariants(spark, root):
+    import os
+    from marketlens.operators import segmentation
+    from marketlens.sources.tables import load_marketplace
+    m = load_marketplace(spark, os.path.join(root, "sf0.001"))
+    points = segmentation.rfm_scaled(m).toPandas().set_index("customer_id")
+    labels = segmentation.rfm_clusters(m).toPandas().set_index("customer_id")["cluster"]
+    k = segmentation.cluster_count(len(points))
+    assert set(labels.index) == set(points.index)
+    assert labels.nunique() == min(k, len(points.drop_duplicates()))
+    feats = list(segmentation.FEATURES)
+    centres = points[feats].groupby(labels).mean()
+    dists = ((points[feats].to_numpy()[:, None, :] - centres.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = dists[np.arange(len(points)), [list(centres.index).index(c) for c in labels.loc[points.index]]]
+    assert np.all(own <= dists.min(axis=1) + 1e-9)
