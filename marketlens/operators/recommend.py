@@ -591,3 +591,39 @@ SELECT p.customer_id, 'trending_fallback' AS source, t.rank, t.product_id, CAST(
 FROM people p CROSS JOIN trend t
 WHERE p.customer_id NOT IN (SELECT customer_id FROM stored)
 """
+
+RECOMMENDATION_BACKTEST_SQL = """
+WITH l AS (
+  SELECT o.customer_id, l.product_id, l.quantity, CAST(timezone('UTC', o.created_at) AS DATE) AS d
+  FROM order_lines l JOIN vendor_orders o ON o.id = l.order_id
+  WHERE o.status <> 'cancelled' AND o.customer_id IS NOT NULL AND l.product_id IS NOT NULL
+    AND CAST(timezone('UTC', o.created_at) AS DATE) <= DATE '2025-07-01'),
+tr AS (SELECT customer_id, product_id, SUM(quantity) AS q FROM l WHERE d < DATE '2025-06-17' GROUP BY 1, 2),
+te AS (SELECT DISTINCT customer_id, product_id FROM l WHERE d >= DATE '2025-06-17'),
+items AS (SELECT DISTINCT product_id FROM tr),
+norms AS (SELECT product_id, sqrt(SUM(CAST(q AS DOUBLE) * q)) AS nrm FROM tr GROUP BY 1),
+sims AS (SELECT a.product_id AS i, b.product_id AS j,
+                SUM(CAST(a.q AS DOUBLE) * b.q) / (MAX(na.nrm) * MAX(nb.nrm)) AS s
+         FROM tr a JOIN tr b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+         JOIN norms na ON na.product_id = a.product_id JOIN norms nb ON nb.product_id = b.product_id
+         GROUP BY 1, 2),
+subj AS (SELECT DISTINCT customer_id FROM tr WHERE customer_id IN (SELECT customer_id FROM te)),
+cand AS (SELECT s.customer_id, i.product_id FROM subj s CROSS JOIN items i
+         WHERE NOT EXISTS (SELECT 1 FROM tr x WHERE x.customer_id = s.customer_id AND x.product_id = i.product_id)),
+sc AS (SELECT c.customer_id, c.product_id, COALESCE(SUM(sims.s), 0.0) AS score
+       FROM cand c LEFT JOIN tr b ON b.customer_id = c.customer_id
+       LEFT JOIN sims ON sims.i = b.product_id AND sims.j = c.product_id
+       GROUP BY 1, 2),
+top AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
+                                 ORDER BY round(score, 9) DESC, product_id) AS r FROM sc) WHERE r <= 8),
+per AS (SELECT t.customer_id,
+               COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM te WHERE te.customer_id = t.customer_id
+                                              AND te.product_id = t.product_id)) AS hits,
+               (SELECT COUNT(*) FROM te WHERE te.customer_id = t.customer_id) AS test_n
+        FROM top t GROUP BY t.customer_id),
+ok AS (SELECT (SELECT COUNT(*) FROM items) >= 2 AS two)
+SELECT COUNT(*) AS customers_validated,
+       CASE WHEN COUNT(*) > 0 AND MAX(ok.two) THEN round_even(AVG(hits / 8.0) * 1000, 0) / 1000 END AS precision_at_k,
+       CASE WHEN COUNT(*) > 0 AND MAX(ok.two) THEN round_even(AVG(hits / test_n) * 1000, 0) / 1000 END AS recall_at_k
+FROM per, ok
+"""
