@@ -105,3 +105,38 @@ def split_table(m: Marketplace, table: str, found: DataFrame) -> tuple[DataFrame
     clean = keyed.join(bad, keyed._row_key == bad.row_key, "left_anti").drop("_row_key")
     quarantined = keyed.join(bad, keyed._row_key == bad.row_key).drop("_row_key", "row_key")
     return clean, quarantined
+
+
+def _audit_sql() -> str:
+    """The audit as plain SQL, one SELECT per rule, from the same rule tables."""
+    def key(table: str) -> str:
+        return f"CAST(CAST({SCHEMAS[table][0][0]} AS DECIMAL(38,0)) AS VARCHAR)"
+
+    parts = []
+    for table in AUDITED:
+        for name, _ in SCHEMAS[table]:
+            if name not in NULLABLE[table]:
+                parts.append(f"SELECT '{table}', 'not_null:{name}', {key(table)} FROM {table} WHERE {name} IS NULL")
+        for name, allowed in DOMAINS.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{table}', 'domain:{name}', {key(table)} FROM {table} "
+                         f"WHERE {name} IS NOT NULL AND {name} NOT IN ({values})")
+        for name, cond in RANGES.get(table, {}).items():
+            parts.append(f"SELECT '{table}', 'range:{name}', {key(table)} FROM {table} WHERE {cond}")
+        for cols in UNIQUE.get(table, []):
+            if len(cols) == 1 and cols[0] != "email":
+                value = f"CAST(CAST({cols[0]} AS DECIMAL(38,0)) AS VARCHAR)"
+            else:
+                value = "concat_ws(',', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in cols) + ")"
+            present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"SELECT '{table}', 'unique:{','.join(cols)}', {value} FROM {table} WHERE {present} "
+                         f"GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1")
+        for (owner, col), target in REFERENCES.items():
+            if owner == table:
+                parts.append(f"SELECT '{table}', 'fk:{col}', {key(table)} FROM {table} t WHERE t.{col} IS NOT NULL "
+                             f"AND NOT EXISTS (SELECT 1 FROM {target} r WHERE r.id = t.{col})")
+    body = "\nUNION\n".join(parts)
+    return f"SELECT * FROM (\n{body}\n) AS v(table_name, rule, row_key)"
+
+
+DATA_QUALITY_AUDIT_SQL = _audit_sql()
