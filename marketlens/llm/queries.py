@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, license_scan, line_dedup, packing, quality_classifier, quality_rules, toxicity
+from marketlens.llm import (bpe, fingerprints, license_scan, line_dedup, ngram_join, packing, quality_classifier,
+                            quality_rules, substring_dedup, toxicity)
 from marketlens.llm.tables import held_out, read_table, stored, training_labels
 
 
@@ -73,3 +74,38 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.toxicity("text", model).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return (substring_dedup.drop_repeats(docs)
+            .select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_words").cast("binary"), 256).alias("kept_sha256")))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles, directly or by links."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return (ngram_join.similar_components(docs, size=4, percent=85)
+            .select("doc_id", "n_shingles", "component_id"))
+
+
+def fingerprints_of_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint beside that of an edited version and of the next document.
+
+    The edited version has its second half replaced by the start of the next document.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_next(docs.withColumn("found", fingerprints.digests("text")), "doc_id", ["text", "found"])
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
+                      F.substring("next_text", F.lit(1), half))
+    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "found", "next_found",
+                       edited.alias("edited"))
+    docs = docs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                       "found", "next_found", fingerprints.digests("edited").alias("edited_found"))
+    found, changed, following = F.col("found"), F.col("edited_found"), F.col("next_found")
+    return docs.select("doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(found).alias("fingerprint"),
+                       fingerprints.fingerprint(changed).alias("edited_fingerprint"),
+                       fingerprints.likeness(found, changed).alias("near_edited"),
+                       fingerprints.likeness(found, following).alias("near_next"))
