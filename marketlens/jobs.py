@@ -276,10 +276,6 @@ def hybrid_recommendations(spark: SparkSession, path: str) -> DataFrame:
     return recommend.hybrid_recommendations(_m(spark, path))
 
 
-def capped_hybrid_recommendations(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.capped_hybrid_recommendations(_m(spark, path))
-
-
 def cold_start_recommendations(spark: SparkSession, path: str) -> DataFrame:
     return recommend.cold_start_recommendations(_m(spark, path))
 
@@ -413,14 +409,6 @@ def cluster_silhouette(spark: SparkSession, path: str) -> DataFrame:
     return score
 
 
-def sampled_cluster_silhouette(spark: SparkSession, path: str) -> DataFrame:
-    m = _m(spark, path)
-    labels = segmentation.kmeans_clusters(segmentation.rfm_scaled(m))
-    paths = write_tables(new_work_dir(spark, "sampled-silhouette"), {"labels": labels})
-    score, _ = validation.sampled_cluster_silhouette(m, labels=read_back(spark, paths["labels"]))
-    return score
-
-
 # Reports
 def executive_summary_report(spark: SparkSession, path: str) -> DataFrame:
     summary = reports.executive_summary(_m(spark, path))

@@ -220,14 +220,9 @@ def buyers_and_purchases(m: Marketplace) -> tuple[DataFrame, DataFrame]:
     return bought.select("customer_id").distinct(), bought
 
 
-def hybrid_scores(m: Marketplace, n: int = 8, basket_cap: int | None = None,
-                  neighbour_cap: int | None = None) -> DataFrame:
+def hybrid_scores(m: Marketplace, n: int = 8) -> DataFrame:
     """Candidate scores ``(customer_id, product_id, score)`` for every buyer: all
     co-purchase neighbours of its purchases and the pruned content candidates.
-
-    ``basket_cap`` and ``neighbour_cap`` bound the co-purchase expansion (each
-    buyer's most recently bought products, each product's strongest neighbours);
-    with either set the result is approximate.
     """
     sellable = sellable_products(m)
     catalog = scaled_catalog(sellable).persist()
@@ -236,17 +231,9 @@ def hybrid_scores(m: Marketplace, n: int = 8, basket_cap: int | None = None,
     flag = collab_enabled(matrix, sellable)
     _, bought = buyers_and_purchases(m)
     mine = bought.join(catalog.select("product_id", "cat", "p", "t"), "product_id")
-    if basket_cap is not None:
-        last = (_buyer_lines(m).groupBy("customer_id", "product_id").agg(F.max("created_at").alias("_at")))
-        mine_c = top_n(mine.join(last, ["customer_id", "product_id"]), ["customer_id"],
-                       [F.desc("_at"), F.asc("product_id")], basket_cap, "_r").drop("_at", "_r")
-    else:
-        mine_c = mine
-    if neighbour_cap is not None:
-        sims = top_n(sims, ["product_id"], [F.desc("score"), F.asc("other_id")], neighbour_cap, "_r").drop("_r")
 
     # Co-purchase sums over the buyer's distinct sellable purchases.
-    collab = (mine_c.select("customer_id", F.col("product_id").alias("_b"))
+    collab = (mine.select("customer_id", F.col("product_id").alias("_b"))
               .join(sims.select(F.col("product_id").alias("_b"), F.col("other_id").alias("product_id"),
                                 F.col("score").alias("_s")), "_b")
               .groupBy("customer_id", "product_id").agg(F.sum("_s").alias("collab")))
@@ -300,24 +287,15 @@ def _present(ranked: DataFrame, sellable: DataFrame) -> DataFrame:
                     "vendor_name", "score"))
 
 
-def hybrid_recommendations(m: Marketplace, n: int = 8, basket_cap: int | None = None,
-                           neighbour_cap: int | None = None) -> DataFrame:
+def hybrid_recommendations(m: Marketplace, n: int = 8) -> DataFrame:
     """Each buyer's ``n`` best unbought sellable products: 0.7 co-purchase plus 0.3
     content, summed over its distinct purchases; zero scores are kept."""
-    scores = hybrid_scores(m, n, basket_cap, neighbour_cap)
+    scores = hybrid_scores(m, n)
     ranked = top_n(scores.withColumn("_key", F.round("score", 9)), ["customer_id"],
                    [F.desc("_key"), F.asc("product_id")], n)
     return _present(ranked.withColumn("score", round_even(F.col("score"), 4)), sellable_products(m))
 
 
-def capped_hybrid_recommendations(m: Marketplace, n: int = 8, basket_cap: int = 50,
-                                  neighbour_cap: int = 50) -> DataFrame:
-    """Approximate hybrid lists with the co-purchase expansion bounded: each buyer's
-    ``basket_cap`` latest products, each product's ``neighbour_cap`` strongest
-    neighbours. Content candidates stay exact."""
-    return hybrid_recommendations(m, n, basket_cap, neighbour_cap)
-
-
 def popularity(m: Marketplace) -> DataFrame:
     """Valid order lines per product (not units), over lines of known buyers."""
     return _buyer_lines(m).groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))

@@ -213,23 +213,6 @@ def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) ->
         .alias("silhouette_score"))
 
 
-def sample_points(points: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` points with the smallest fixed hash of customer_id (exact size)."""
-    ranked = points.withColumn("_h", F.xxhash64(F.col("customer_id").cast("string")))
-    cut = ranked.orderBy("_h", "customer_id").limit(limit).select("customer_id")
-    return points.join(cut, "customer_id", "left_semi")
-
-
-def sampled_silhouette(points: DataFrame, labels: DataFrame, limit: int = 20000) -> DataFrame:
-    """Silhouette scored on a hash-chosen sample of at most ``limit`` points
-    against the sample only; exact when there are no more points than that."""
-    n = points.count()
-    chosen = points if n <= limit else sample_points(points, limit)
-    scored = silhouette(chosen, labels)
-    size = min(n, limit)
-    return scored.select("n_clusters", F.lit(size).cast("bigint").alias("sample_size"), "silhouette_score")
-
-
 def segment_labels(rfm: DataFrame) -> DataFrame:
     """Rule-based label from population percentiles; the first matching rule wins."""
     thresholds = quantiles_of_columns(rfm, {"recency_days": {"r50": 0.5, "r75": 0.75},

@@ -44,11 +44,3 @@ def cluster_silhouette(m: Marketplace, as_of=SNAPSHOT, labels: DataFrame | None
     points = segmentation.rfm_scaled(m, as_of).persist()
     labels = labels if labels is not None else segmentation.kmeans_clusters(points)
     return segmentation.silhouette(points, labels), labels
-
-
-def sampled_cluster_silhouette(m: Marketplace, as_of=SNAPSHOT, limit: int = 20000,
-                               labels: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Silhouette on a hash-chosen sample of at most ``limit`` customers."""
-    points = segmentation.rfm_scaled(m, as_of).persist()
-    labels = labels if labels is not None else segmentation.kmeans_clusters(points)
-    return segmentation.sampled_silhouette(points, labels, limit), labels
