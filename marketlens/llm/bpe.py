@@ -32,7 +32,7 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Latin letters and common punctuation; other text takes the library's own Unicode tables.
 PLAIN = regex.compile(r"[\x00-\x1b\x20-ɏ‐-‧€]*")
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 
 
 def tokenizer_path(path: str | None = None) -> str:

@@ -31,7 +31,7 @@ LETTERS = 40  # codes for the word's start, a-z and, shared out among the rest,
 DECAY = 0.6
 SPAN = 6  # letters that a subsequence may stretch over
 MIN_EVIDENCE = 20.0  # likelihood ratio statistic from which a word counts as an insult
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 OFFSETS = [(i, j, DECAY ** (j + 1)) for j in range(2, SPAN) for i in range(1, j)]
 # Letters set apart by single characters, such as "s t u p i d".
 SPREAD = regex.compile(r"(?<!\S)(?:\p{L}[^\p{L}\n]){2,}+\p{L}(?!\S)")
