@@ -31,7 +31,6 @@ CART_ACTIONS = ("cart_add", "cart_set", "cart_remove")
 WISHLIST_ACTIONS = ("wishlist_add", "wishlist_remove")
 SELLER_STATUSES = DOMAINS["sellers"]["status"]
 FULFILMENT = ("pending", "confirmed", "shipped", "delivered")
-MAX_ROUNDS = 64
 
 
 def once(requests: DataFrame, key: str = "request_id") -> DataFrame:
@@ -213,7 +212,7 @@ def resolve_stock_competition(spark, demands: DataFrame, candidates: DataFrame,
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = within.rowsBetween(Window.unboundedPreceding, -1)
     ranges_before = Window.partitionBy(*res).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(MAX_ROUNDS):
+    while True:  # every round but the last settles a request
         live = (demands.join(alive, "request_id", "left_semi")
                 .withColumn("_cum", F.sum("qty").over(running)))
         offsets = (live.groupBy(*res, "_rb").agg(F.sum("qty").alias("_rq"))
@@ -242,8 +241,6 @@ def resolve_stock_competition(spark, demands: DataFrame, candidates: DataFrame,
         if left == remaining:
             break
         remaining = left
-    else:
-        raise RuntimeError("checkout resolution did not settle")
     return (everyone.join(alive.withColumn("accepted", F.lit(True)), "request_id", "left")
             .select("request_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
 
@@ -293,7 +290,7 @@ def validate_checkouts(m: Marketplace, checkouts: DataFrame, cart_lines: DataFra
               .agg(F.min(F.struct("requested_at", "request_id")).alias("_first_ok")))
     judged = (outcome.join(firsts, "customer_id", "left")
               .withColumn("reason", F.when(F.col("accepted"), F.lit(None))
-                          .when(F.col("_first_ok").isNotNull()
+                          .when(F.lit(cart_resource) & F.col("_first_ok").isNotNull()
                                 & (F.struct("requested_at", "request_id") > F.col("_first_ok")), "empty_cart")
                           .otherwise("insufficient_stock"))
               .select("request_id", F.col("accepted").alias("ok"), "reason"))
@@ -403,7 +400,7 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     accepted_ids = m.spark.createDataFrame([], "request_id long")
     sold_out = m.spark.createDataFrame([], "product_id long, _gone struct<requested_at:timestamp,request_id:bigint>")
     ensure_checkpoint_dir(m.spark)
-    for _ in range(MAX_ROUNDS):
+    while True:  # every pass settles at least the earliest checkout still open
         ok = accepted_ids.withColumn("_ok", F.lit(True))
         adds = _judge_adds(cart_reqs, sold_out)
         steps = (adds.select("customer_id", "product_id", "requested_at", "request_id", "action",
@@ -424,8 +421,6 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
         accepted_ids, sold_out = new_ids, new_sold
         if changed == 0:
             break
-    else:
-        raise RuntimeError("checkout batch did not settle")
     accepted = checkouts.join(accepted_ids, "request_id", "left_semi")
     orders, new_lines = orders_from_checkouts(m, accepted, lines)
     clears = probes.join(accepted_ids, "request_id", "left_semi").select(
@@ -583,10 +578,13 @@ def apply_status_requests(m: Marketplace, requests: DataFrame) -> dict[str, Data
 
 
 def restock(products: DataFrame, lines: DataFrame, cancelled_orders: DataFrame) -> DataFrame:
-    """Return the units of cancelled orders' lines to stock and make those products active."""
-    back = (lines.filter(F.col("product_id").isNotNull())
-            .join(cancelled_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-            .groupBy("product_id").agg(F.sum("quantity").alias("_back")))
+    """Return the units of cancelled orders' lines to stock and make those products active.
+
+    An order revived and cancelled again returns its units each time.
+    """
+    times = cancelled_orders.groupBy(F.col("id").alias("order_id")).agg(F.count(F.lit(1)).alias("_times"))
+    back = (lines.filter(F.col("product_id").isNotNull()).join(times, "order_id")
+            .groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_times")).alias("_back")))
     joined = products.join(back, products.id == back.product_id, "left")
     return joined.select(*[
         (F.col("stock_quantity") + F.coalesce("_back", F.lit(0))).cast("int").alias("stock_quantity")
@@ -625,12 +623,19 @@ def _supplied(c: str):
     return col.isNotNull() & (col.cast("string") != "")
 
 
+def _patched(table: DataFrame, fields: list[str]) -> list:
+    """Every column of a table, where ``_new_<field>`` replaces a field unless null."""
+    return [F.coalesce(F.col(f"_new_{c.name}").cast(c.dataType), F.col(c.name)).alias(c.name)
+            if c.name in fields else F.col(c.name) for c in table.schema]
+
+
 def merge_products(m: Marketplace, changes: DataFrame) -> DataFrame:
     """Vendors' product inserts and updates applied in ``(ts, change_id)`` order.
 
     Acceptance does not depend on other changes (an insert needs an approved seller,
     a name and a price; an update needs the product's own seller), so each field's
-    final value is the last supplied value of an accepted update.
+    final value is the last supplied value of an accepted update. The result has every
+    column of the product table and can replace it; an accepted change stamps ``updated_at``.
     """
     approved = m.sellers.filter(F.col("status") == "approved").select(F.col("id").alias("actor_vendor_id"))
     inserts = (changes.filter(F.col("product_id").isNull())
@@ -641,28 +646,28 @@ def merge_products(m: Marketplace, changes: DataFrame) -> DataFrame:
     new_rows = (inserts.crossJoin(F.broadcast(base_id))
                 .withColumn("id", F.col("_base") + F.abs(F.col("change_id")) + 1)
                 .select("id", F.col("actor_vendor_id").alias("vendor_id"), "name",
-                        F.when(_supplied("category"), F.col("category")).alias("category"),
+                        *[F.when(_supplied(f), F.col(f)).alias(f) for f in ("description", "category", "image_url")],
                         F.col("price").cast("decimal(10,2)"),
                         F.coalesce(F.col("stock_quantity"), F.lit(0)).cast("int").alias("stock_quantity"),
-                        F.when(_supplied("status"), F.col("status")).otherwise("active").alias("status")))
+                        F.when(_supplied("status"), F.col("status")).otherwise("active").alias("status"),
+                        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
     owners = m.products.select(F.col("id").alias("product_id"), F.col("vendor_id").alias("_owner"))
     updates = (changes.filter(F.col("product_id").isNotNull()).join(owners, "product_id")
                .filter(F.col("actor_vendor_id") == F.col("_owner")))
-    fields = ["name", "category", "price", "stock_quantity", "status"]
+    fields = ["name", "description", "category", "price", "stock_quantity", "image_url", "status"]
     order = F.struct("ts", "change_id")
-    patch = updates.groupBy("product_id").agg(*[
+    patch = updates.groupBy("product_id").agg(F.max("ts").alias("_new_updated_at"), *[
         F.max_by(F.col(f), F.when(_supplied(f), order)).alias(f"_new_{f}") for f in fields])
     current = m.products.join(patch, m.products.id == patch.product_id, "left")
-    updated = current.select("id", "vendor_id", *[
-        F.coalesce(F.col(f"_new_{f}").cast(dict(price="decimal(10,2)", stock_quantity="int").get(f, "string")),
-                   F.col(f)).alias(f) for f in fields])
-    return updated.unionByName(new_rows.select(*updated.columns))
+    updated = current.select(*_patched(m.products, [*fields, "updated_at"]))
+    return updated.unionByName(new_rows)
 
 
 def merge_vendors(m: Marketplace, changes: DataFrame) -> DataFrame:
     """Seller patches ``(change_id, ts, seller_id, field, value)`` in ``(ts, change_id)``
     order: profile fields unless empty, legal statuses (approval stamps
-    ``approved_at``), and commission rates from 0 to 100 kept to 2 places."""
+    ``approved_at``), and commission rates from 0 to 100 kept to 2 places. The result has
+    every column of the seller table; an accepted patch stamps ``updated_at``."""
     profile = ("business_name", "business_description", "contact_email", "contact_phone", "business_address",
                "logo_url", "compliance_notes")
     rate = F.col("value").try_cast("decimal(12,4)")
@@ -676,15 +681,10 @@ def merge_vendors(m: Marketplace, changes: DataFrame) -> DataFrame:
     fields = list(profile) + ["status", "commission_rate"]
     patch = good.groupBy("seller_id").agg(
         *[F.max_by("value", F.when(F.col("field") == f, order)).alias(f"_new_{f}") for f in fields],
-        F.max(F.when((F.col("field") == "status") & (F.col("value") == "approved"), F.col("ts"))).alias("_approved"))
+        F.max(F.when((F.col("field") == "status") & (F.col("value") == "approved"), F.col("ts")))
+        .alias("_new_approved_at"), F.max("ts").alias("_new_updated_at"))
     joined = m.sellers.join(patch, m.sellers.id == patch.seller_id, "left")
-    return joined.select(
-        "id",
-        F.coalesce("_new_business_name", "business_name").alias("business_name"),
-        F.coalesce("_new_status", "status").alias("status"),
-        F.coalesce(F.col("_new_commission_rate").cast("decimal(12,4)").cast("decimal(5,2)"),
-                   F.col("commission_rate")).alias("commission_rate"),
-        F.coalesce("_approved", "approved_at").alias("approved_at"))
+    return joined.select(*_patched(m.sellers, [*fields, "approved_at", "updated_at"]))
 
 
 def onboard_accounts(m: Marketplace, signups: DataFrame) -> dict[str, DataFrame]:

@@ -96,15 +96,36 @@ def violations(m: Marketplace, tables=AUDITED) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def split_table(m: Marketplace, table: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flag_rows(m: Marketplace, table: str) -> DataFrame:
+    """A table with the names of all rules that each of its rows breaks, in ``_rules``.
+
+    Of rows that repeat a unique value all are flagged. Rows are judged one by one, so a
+    row with a null key, or one that shares its key with a faulty row, gets its own rules.
+    """
+    def add(flagged: DataFrame, broken, rule: str) -> DataFrame:
+        return flagged.withColumn("_rules", F.when(broken, F.concat("_rules", F.array(F.lit(rule))))
+                                  .otherwise(F.col("_rules")))
+
+    flagged = row_rules(m.table(table), table)
+    for cols in UNIQUE.get(table, []):
+        again = (m.table(table).select(*[F.col(c).alias(f"_again_{c}") for c in cols]).dropna()
+                 .groupBy(*[f"_again_{c}" for c in cols]).count().filter("count > 1").drop("count"))
+        same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_again_{c}") for c in cols])
+        flagged = add(flagged.join(again, same, "left"), F.col(f"_again_{cols[0]}").isNotNull(),
+                      "unique:" + ",".join(cols)).drop(*again.columns)
+    for (owner, col), target in REFERENCES.items():
+        if owner == table:
+            ids = m.table(target).select(F.col("id").alias("_ref")).dropna().distinct()
+            flagged = add(flagged.join(ids, F.col(col) == F.col("_ref"), "left"),
+                          F.col(col).isNotNull() & F.col("_ref").isNull(), f"fk:{col}").drop("_ref")
+    return flagged
+
+
+def split_table(m: Marketplace, table: str) -> tuple[DataFrame, DataFrame]:
     """A table without its breaching rows, and the breaching rows with their rule names."""
-    df = m.table(table)
-    keyed = df.withColumn("_row_key", _key(df, table))
-    bad = (found.filter(F.col("table_name") == table).groupBy("row_key")
-           .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
-    clean = keyed.join(bad, keyed._row_key == bad.row_key, "left_anti").drop("_row_key")
-    quarantined = keyed.join(bad, keyed._row_key == bad.row_key).drop("_row_key", "row_key")
-    return clean, quarantined
+    flagged = flag_rows(m, table)
+    return (flagged.filter(F.size("_rules") == 0).drop("_rules"),
+            flagged.filter(F.size("_rules") > 0).withColumn("rules", F.sort_array("_rules")).drop("_rules"))
 
 
 def _audit_sql() -> str:

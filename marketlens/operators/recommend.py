@@ -87,9 +87,10 @@ def cosine_pairs(matrix: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
             .filter(F.col("score") > 0))
 
 
-def collab_enabled(matrix: DataFrame, sellable: DataFrame) -> DataFrame:
-    """One row, one flag: co-purchase scoring needs two buyers and two sellable products."""
-    buyers = matrix.agg(F.count_distinct("customer_id").alias("_buyers"))
+def collab_enabled(m: Marketplace, sellable: DataFrame) -> DataFrame:
+    """One row, one flag: co-purchase scoring needs two buyers, of whatever product, and
+    two sellable products."""
+    buyers = _buyer_lines(m).agg(F.count_distinct("customer_id").alias("_buyers"))
     items = sellable.agg(F.count(F.lit(1)).alias("_items"))
     return buyers.crossJoin(items).select(((F.col("_buyers") >= 2) & (F.col("_items") >= 2)).alias("_collab"))
 
@@ -97,7 +98,7 @@ def collab_enabled(matrix: DataFrame, sellable: DataFrame) -> DataFrame:
 def copurchase_similarity(m: Marketplace) -> DataFrame:
     """Cosine similarity of sellable products' purchase vectors across buyers."""
     matrix = purchase_matrix(m)
-    flag = collab_enabled(matrix, sellable_products(m))
+    flag = collab_enabled(m, sellable_products(m))
     return (cosine_pairs(matrix).crossJoin(F.broadcast(flag))
             .filter(F.col("_collab")).drop("_collab"))
 
@@ -204,9 +205,8 @@ def content_similarity(m: Marketplace, n: int = 5) -> DataFrame:
     b = catalog.select("product_id", F.col("cat").alias("_cb"), F.col("p").alias("_pb"))
     scored = (cands.join(a, "qid").join(b, "product_id")
               .withColumn("score", content_score(F.col("_pa"), F.col("_ca"), F.col("_pb"), F.col("_cb")))
-              .filter(F.col("score") > 0)
-              .withColumn("_key", F.round(F.col("score"), 9)))
-    ranked = top_n(scored, ["qid"], [F.desc("_key"), F.asc("product_id")], n)
+              .filter(F.col("score") > 0))
+    ranked = top_n(scored, ["qid"], [F.desc("score"), F.asc("product_id")], n)
     return ranked.select(F.col("qid").alias("product_id"), F.col("rank").cast("int"),
                          F.col("product_id").alias("other_id"), "score")
 
@@ -228,7 +228,7 @@ def hybrid_scores(m: Marketplace, n: int = 8) -> DataFrame:
     catalog = scaled_catalog(sellable).persist()
     matrix = purchase_matrix(m)
     sims = cosine_pairs(matrix)
-    flag = collab_enabled(matrix, sellable)
+    flag = collab_enabled(m, sellable)
     _, bought = buyers_and_purchases(m)
     mine = bought.join(catalog.select("product_id", "cat", "p", "t"), "product_id")
 
@@ -319,7 +319,7 @@ def similar_products(m: Marketplace, n: int = 5) -> DataFrame:
     it has any, else content neighbours; rank 0 with nulls when there are none."""
     sellable = sellable_products(m)
     sims = copurchase_similarity(m)
-    collab = top_n(sims.withColumn("_key", F.round("score", 9)), ["product_id"],
+    collab = top_n(sims.withColumn("_key", F.round("score", 12)), ["product_id"],
                    [F.desc("_key"), F.asc("other_id")], n).select(
         "product_id", F.col("rank").cast("int"), "other_id", "score", F.lit("collaborative").alias("method"))
     content = (content_similarity(m, n).join(sims.select("product_id").distinct(), "product_id", "left_anti")
@@ -447,7 +447,8 @@ norms AS (SELECT product_id, sqrt(SUM(CAST(quantity AS DOUBLE) * quantity)) AS n
 dots AS (SELECT a.product_id AS i, b.product_id AS j, SUM(CAST(a.quantity AS DOUBLE) * b.quantity) AS dot
          FROM pm a JOIN pm b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
          GROUP BY 1, 2),
-ok AS (SELECT (SELECT COUNT(DISTINCT customer_id) FROM pm) >= 2
+ok AS (SELECT (SELECT COUNT(DISTINCT o.customer_id) FROM order_lines l JOIN vendor_orders o ON o.id = l.order_id
+           WHERE o.status <> 'cancelled' AND l.product_id IS NOT NULL) >= 2
           AND (SELECT COUNT(*) FROM products p JOIN sellers s ON s.id = p.vendor_id
                WHERE p.status = 'active' AND s.status = 'approved') >= 2 AS flag)
 SELECT d.i AS product_id, d.j AS other_id, d.dot / (ni.nrm * nj.nrm) AS score
@@ -465,7 +466,7 @@ pairs AS (
          ((CASE WHEN a.cat = b.cat THEN 1.0 ELSE 0.0 END) + a.p * b.p) / sqrt((1 + a.p * a.p) * (1 + b.p * b.p))
            AS score
   FROM c a JOIN c b ON a.product_id <> b.product_id),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY round(score, 9) DESC, other_id) AS rank
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY score DESC, other_id) AS rank
       FROM pairs WHERE score > 0)
 SELECT product_id, CAST(rank AS INTEGER) AS rank, other_id, score FROM r WHERE rank <= 5
 """
@@ -510,7 +511,8 @@ sims AS (SELECT a.product_id AS i, b.product_id AS j,
          FROM pm a JOIN pm b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
          JOIN norms na ON na.product_id = a.product_id JOIN norms nb ON nb.product_id = b.product_id
          GROUP BY 1, 2),
-flag AS (SELECT (SELECT COUNT(DISTINCT customer_id) FROM pm) >= 2 AND (SELECT COUNT(*) FROM sellable) >= 2 AS on_),
+flag AS (SELECT (SELECT COUNT(DISTINCT o.customer_id) FROM order_lines l JOIN vendor_orders o ON o.id = l.order_id
+           WHERE o.status <> 'cancelled' AND l.product_id IS NOT NULL) >= 2 AND (SELECT COUNT(*) FROM sellable) >= 2 AS on_),
 mine AS (SELECT b.customer_id, c.product_id, c.cat, c.p FROM bought b JOIN c ON c.product_id = b.product_id),
 cand AS (SELECT bu.customer_id, c.product_id, c.cat, c.p
          FROM (SELECT DISTINCT customer_id FROM bought) bu CROSS JOIN c
@@ -537,7 +539,7 @@ SIMILAR_PRODUCTS_SQL = "WITH " + _SELLABLE_SQL + """,
 cs AS (""" + COPURCHASE_SIMILARITY_SQL + """),
 cont AS (""" + CONTENT_SIMILARITY_SQL + """),
 collab AS (SELECT product_id, other_id, score,
-                  ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY round(score, 9) DESC, other_id) AS r
+                  ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY round(score, 12) DESC, other_id) AS r
            FROM cs),
 rel AS (
   SELECT product_id, 'collaborative' AS method, r, other_id, score FROM collab WHERE r <= 5

@@ -44,6 +44,6 @@ def data_quality_audit(m: Marketplace, out: str | None = None) -> DataFrame:
     found_path = write_tables(folder, {"violations": quality.violations(m)})["violations"]
     found = read_back(m.spark, found_path)
     for table in quality.AUDITED:
-        clean, quarantined = quality.split_table(m, table, found)
+        clean, quarantined = quality.split_table(m, table)
         write_tables(folder, {f"clean/{table}": clean, f"quarantine/{table}": quarantined})
     return found

@@ -3,6 +3,7 @@ at a time, in (requested_at, request_id) order, in plain Python."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from marketlens.operators import changes
-from marketlens.sources.tables import load_marketplace
+from marketlens.sources.tables import Marketplace, ddl, load_marketplace
 
 from support import rows_of
 
@@ -209,7 +210,6 @@ def test_order_status_batch_matches_serial(spark, root, folder):
 
 def test_stock_competition_hot_product_matches_serial(spark):
     # Made-up requests: most claim one hot product; some also claim a second one.
-    import datetime as dt
     import random
     rnd = random.Random(3)
     stock = {1: 40, 2: 9}
@@ -237,9 +237,7 @@ def test_stock_competition_hot_product_matches_serial(spark):
 
 def test_sold_out_product_refuses_later_cart_adds(spark):
     # Made-up marketplace: one seller, a product with two units and a cheaper one.
-    import datetime as dt
     import tempfile
-    from marketlens.sources.tables import ddl
     folder = tempfile.mkdtemp(prefix="sold-out-")
     t = [dt.datetime(2025, 7, 2, 9, m) for m in range(10)]
     tables = {
@@ -270,3 +268,72 @@ def test_sold_out_product_refuses_later_cart_adds(spark):
     got_carts = {(r[0], r[1]): r[2] for r in rows_of(out["cart_items"].select("customer_id", "product_id",
                                                                               "quantity"))}
     assert got_carts == {k: v["q"] for k, v in carts.items()}
+
+
+def _bundle(spark, **tables):
+    """A marketplace of made-up rows, given as dicts; columns left out are null."""
+    def frame(name, rows):
+        fields = [f.split()[0] for f in ddl(name).replace("`", "").split(", ")]
+        return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ddl(name))
+
+    return Marketplace(spark, tables={name: frame(name, rows) for name, rows in tables.items()})
+
+
+def test_refilled_cart_above_stock_is_short_of_stock(spark):
+    # Made up: the first checkout empties the cart, which is then refilled beyond the stock.
+    t = [dt.datetime(2025, 7, 2, 9, m) for m in range(5)]
+    ship = dict(shipping_name="A", shipping_address="Street 1", shipping_phone="123")
+    m = _bundle(spark, sellers=[dict(id=1, user_id=50, status="approved", commission_rate=Decimal("10.00"))],
+                products=[dict(id=100, vendor_id=1, name="Kettle", price=Decimal("5.00"), stock_quantity=3,
+                               status="active")],
+                cart_items=[dict(id=1, customer_id=7, product_id=100, quantity=1, created_at=t[0], updated_at=t[0])],
+                wishlist_items=[],
+                shopper_requests=[
+                    dict(request_id=1, customer_id=7, action="checkout", requested_at=t[1], **ship),
+                    dict(request_id=2, customer_id=7, product_id=100, action="cart_add", quantity=9,
+                         requested_at=t[2]),
+                    dict(request_id=3, customer_id=7, action="checkout", requested_at=t[3], **ship)])
+    out = changes.checkout_batch(m)
+    assert rows_of(out["rejected"]) == [(3, "insufficient_stock")]
+
+
+def test_every_cancellation_returns_units(spark):
+    # Made up: order 1 is cancelled, revived by its seller and cancelled again.
+    t = [dt.datetime(2025, 7, 2, 9, m) for m in range(5)]
+    request = dict(order_id=1)
+    m = _bundle(spark, sellers=[dict(id=1, user_id=50, status="approved")],
+                products=[dict(id=100, vendor_id=1, stock_quantity=3, status="out_of_stock")],
+                vendor_orders=[dict(id=1, customer_id=7, vendor_id=1, status="pending")],
+                order_lines=[dict(id=1, order_id=1, product_id=100, quantity=2)],
+                order_status_requests=[
+                    dict(request, request_id=1, actor_account_id=7, new_status="cancelled", requested_at=t[1]),
+                    dict(request, request_id=2, actor_account_id=50, new_status="pending", requested_at=t[2]),
+                    dict(request, request_id=3, actor_account_id=7, new_status="cancelled", requested_at=t[3])])
+    out = changes.order_status_batch(m)
+    assert rows_of(out["products"].select("stock_quantity", "status")) == [(7, "active")]
+
+
+def test_merges_write_whole_tables(spark):
+    # Made-up patches: blank text counts as not supplied, the later value wins.
+    old, t = dt.datetime(2025, 1, 1), [dt.datetime(2025, 7, 2, 9, m) for m in range(5)]
+    m = _bundle(spark, sellers=[dict(id=1, user_id=50, business_name="Shop", logo_url="a.png", status="approved",
+                                     commission_rate=Decimal("10.00"), updated_at=old)],
+                products=[dict(id=100, vendor_id=1, name="Kettle", description="Old", price=Decimal("5.00"),
+                               stock_quantity=3, status="active", created_at=old, updated_at=old)])
+    edits = spark.createDataFrame(
+        [(1, t[0], 1, 100, "", "New", None, None, 0, None, "k.png"),
+         (2, t[1], 1, None, "Cup", "White", "", Decimal("2.00"), None, None, None)],
+        "change_id long, ts timestamp, actor_vendor_id long, product_id long, name string, description string, "
+        "category string, price decimal(10,2), stock_quantity int, status string, image_url string")
+    products = changes.merge_products(m, edits).orderBy("price", ascending=False)
+    assert products.columns == m.products.columns
+    assert [r[1:] for r in rows_of(products)] == [
+        (1, "Kettle", "New", None, 5.0, 0, "k.png", "active", old, t[0]),
+        (1, "Cup", "White", None, 2.0, 0, None, "active", t[1], t[1])]
+    patches = spark.createDataFrame(
+        [(1, t[0], 1, "logo_url", "b.png"), (2, t[1], 1, "compliance_notes", "Checked"), (3, t[2], 1, "status", "Gone")],
+        "change_id long, ts timestamp, seller_id long, field string, value string")
+    sellers = changes.merge_vendors(m, patches)
+    assert sellers.columns == m.sellers.columns
+    assert rows_of(sellers.select("business_name", "logo_url", "compliance_notes", "status", "updated_at")) == [
+        ("Shop", "b.png", "Checked", "approved", t[1])]
