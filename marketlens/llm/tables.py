@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from marketlens.session import new_work_dir
 
+BATCH_ROWS = 1_000  # texts that a task passes to Python at a time, at most
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS``: texts are long, and a task holds
+    each batch several times over."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    keep_batches_small(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
@@ -18,6 +29,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on executors that may be lost,
     and Spark knows the table's size when it chooses how to join it.
     """
+    keep_batches_small(df.sparkSession)
     path = f"{new_work_dir(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
