@@ -67,11 +67,14 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def spectrum(words: list[str]) -> np.ndarray:
-    """A dense row of triple weights for each word; the kernel is their product."""
-    out = np.zeros((len(words), LETTERS ** 3), dtype=np.float32)
+    """A dense row of triple weights for each word; the kernel is their product.
+
+    Rows are stored side by side, so that transposing them for :func:`kernel` needs no copy.
+    """
+    out = np.zeros((LETTERS ** 3, len(words)), dtype=np.float32)
     who, which, weight = triples(words)
-    np.add.at(out, (who, which), weight)
-    return out
+    np.add.at(out, (which, who), weight)
+    return out.T
 
 
 def kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
