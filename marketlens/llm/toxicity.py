@@ -66,25 +66,27 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return who, which, weight / norm[who]
 
 
-def spectrum(words: list[str]) -> np.ndarray:
-    """A dense row of triple weights for each word; the kernel is their product.
-
-    Rows are stored side by side, so that transposing them for :func:`kernel` needs no copy.
-    """
-    out = np.zeros((LETTERS ** 3, len(words)), dtype=np.float32)
+def spectra(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct triples of some words, and each word's weights of them as a dense column."""
     who, which, weight = triples(words)
-    np.add.at(out, (which, who), weight)
-    return out.T
+    found, row = np.unique(which, return_inverse=True)
+    out = np.zeros((len(found), len(words)), dtype=np.float32)
+    np.add.at(out, (row, who), weight)
+    return found, out
 
 
-def kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
-    """The kernel between words and the landmarks whose transposed spectrum is ``marks``."""
+def kernel(words: list[str], found: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The kernel between words and the landmarks with the :func:`spectra` ``found, marks``."""
+    place = np.full(LETTERS ** 3, -1)
+    place[found] = np.arange(len(found))
     out = np.zeros((len(words), marks.shape[1]), dtype=np.float32)
     for at in range(0, len(words), 200):
         who, which, weight = triples(words[at:at + 200])
         order = np.argsort(who, kind="stable")
-        own, first = np.unique(who[order], return_index=True)
-        out[at + own] = np.add.reduceat(marks[which[order]] * weight[order, None].astype(np.float32), first)
+        order = order[place[which[order]] >= 0]  # no landmark has the other triples
+        if len(order):
+            own, first = np.unique(who[order], return_index=True)
+            out[at + own] = np.add.reduceat(marks[place[which[order]]] * weight[order, None].astype(np.float32), first)
     return out
 
 
@@ -110,12 +112,12 @@ def fit_machine(toxic: dict[str, float], clean: list[str], rounds: int = 100) ->
     """
     if not toxic or not clean:
         return HARMLESS
-    marks = spectrum([*[*toxic][:LANDMARKS * 2 // 3], *clean[:LANDMARKS // 3]])
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
+    found, marks = spectra([*[*toxic][:LANDMARKS * 2 // 3], *clean[:LANDMARKS // 3]])
+    values, vectors = np.linalg.eigh((marks.T @ marks).astype(float))
     keep = values > 1e-3
     root = vectors[:, keep] / np.sqrt(values[keep])
     words, y = [*toxic, *clean], np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    x = kernel(words, np.ascontiguousarray(marks.T)) @ root
+    x = kernel(words, found, marks) @ root
     x = np.column_stack([x, np.ones(len(x))])
     weight = np.fromiter(toxic.values(), dtype=float)
     cost = np.concatenate([weight / weight.sum(), np.full(len(clean), 1 / len(clean))]) * len(y) / 2
@@ -127,7 +129,9 @@ def fit_machine(toxic: dict[str, float], clean: list[str], rounds: int = 100) ->
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return ToxicityModel((root @ w[:-1]) @ marks, float(w[-1]))
+    weights = np.zeros(LETTERS ** 3)
+    weights[found] = marks @ (root @ w[:-1])
+    return ToxicityModel(weights, float(w[-1]))
 
 
 HARMLESS = ToxicityModel(np.zeros(LETTERS ** 3), -1.0)
