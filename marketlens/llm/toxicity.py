@@ -31,7 +31,7 @@ LETTERS = 40  # codes for the word's start, a-z and, shared out among the rest,
 DECAY = 0.6
 SPAN = 6  # letters that a subsequence may stretch over
 MIN_EVIDENCE = 20.0  # likelihood ratio statistic from which a word counts as an insult
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 OFFSETS = [(i, j, DECAY ** (j + 1)) for j in range(2, SPAN) for i in range(1, j)]
 # Letters set apart by single characters, such as "s t u p i d".
 SPREAD = regex.compile(r"(?<!\S)(?:\p{L}[^\p{L}\n]){2,}+\p{L}(?!\S)")
@@ -149,8 +149,8 @@ def word_measures(text: str | Column, model: ToxicityModel) -> Column:
         plain = [bare(w) for w in new]
         long = [i for i, w in enumerate(plain) if len(w) > 2]
         found = np.full(len(new), -2.0)
-        for i in range(0, len(long), 4096):
-            part = long[i:i + 4096]
+        for i in range(0, len(long), 1024):
+            part = long[i:i + 1024]
             found[part] = np.clip(model.decisions([plain[k] for k in part]), -2, 2)
         return dict(zip(new, found.tolist()))
 
