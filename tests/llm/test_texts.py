@@ -89,6 +89,34 @@ def test_components_are_exact(docs, texts):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_similar_small_sets_share_a_key(percent):
+    rng = np.random.default_rng(3)
+    none = np.zeros(0, dtype=np.uint64)
+    for larger in range(1, 20):
+        for shared in range(1, larger + 1):
+            for more in range(larger - shared + 1):
+                if 100 * shared >= percent * (larger + more):
+                    grams = rng.integers(0, 2**63, larger + more, dtype=np.uint64)
+                    a, b = np.sort(grams[:larger]), np.sort(grams[larger - shared:])
+                    keys = [ngram_join.fragment_keys(s, none, percent) for s in (a, b)]
+                    assert np.intersect1d(*keys).size, (larger, shared, more)
+
+
+def test_short_texts_link_at_80_percent(spark):
+    rows, want = [], {}
+    for n in range(5, 24):  # each text, and its copy without the last two words
+        words = [f"w{n}x{i}" for i in range(n)]
+        for cut in (0, 2):
+            rows.append((10 * n + cut, " ".join(words[:n - cut])))
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or {tuple(w)} for i, t in rows for w in [t.split()]}
+    for i, own in sets.items():
+        near = [j for j in want if 100 * len(own & sets[j]) >= 80 * len(own | sets[j])]
+        want[i] = min([i, *(want[j] for j in near)])
+    got = ngram_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), size=5, percent=80)
+    assert {r.doc_id: r.component_id for r in got.collect()} == want
+
+
 def test_repetition_counts(docs, texts):
     for row in docs.select("doc_id", quality_rules.repetition("text").alias("m")).collect():
         words = words_of(texts[row.doc_id])
