@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (bpe, fingerprints, license_scan, line_dedup, ngram_join, packing, quality_classifier,
                             quality_rules, substring_dedup, toxicity)
 
@@ -117,6 +118,17 @@ def test_short_texts_link_at_80_percent(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == want
 
 
+def test_texts_with_one_id_are_grouped_apart(spark):
+    first, other = [" ".join(f"{c}{i}" for i in range(40)) for c in "ab"]
+    rows = [(3, first), (7, first + " end"), (7, other), (7, other), (9, other + " end"), (9, first + " stop"),
+            (5, "c d e f g h i j k l m"), (5, "c d e f g h i j k  l m"), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.text): r.component_id for r in ngram_join.similar_components(docs).collect()}
+    assert got == dict(zip(rows, [3, 3, 7, 7, 7, 3, 5, 5, None]))
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(3, first), (7, other), (None, first)} < set(kept)
+
+
 def test_repetition_counts(docs, texts):
     for row in docs.select("doc_id", quality_rules.repetition("text").alias("m")).collect():
         words = words_of(texts[row.doc_id])
