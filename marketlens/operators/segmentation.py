@@ -122,22 +122,24 @@ def kmeans_clusters(points: DataFrame, k: int | None = None, seed: int = SEED,
         vectors.unpersist()
 
 
-def lloyd_settle(labelled: DataFrame, steps: int = 2) -> DataFrame:
-    """A few assignment/update steps in DataFrame form, so that every point ends
-    up in the cluster whose centre (the mean of its points) is nearest."""
+def lloyd_settle(labelled: DataFrame) -> DataFrame:
+    """Assignment/update steps in DataFrame form until no point moves, so that every point
+    ends up in the cluster whose centre (the mean of its points) is nearest."""
     ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.checkpoint()
-    for _ in range(steps):
+    while True:
         centres = labelled.groupBy(F.col("cluster").alias("_c")).agg(
             *[F.avg(f).alias(f"_{f}") for f in FEATURES])
         dist = sum((F.col(f) - F.col(f"_{f}")) ** 2 for f in FEATURES)
-        # Centres are at most k rows: a bounded broadcast.
-        nearest = (labelled.crossJoin(F.broadcast(centres))
-                   .groupBy("customer_id", *FEATURES)
-                   .agg(F.min_by("_c", F.struct(dist, F.col("_c"))).alias("cluster")))
+        # Centres are at most k rows: a bounded broadcast. A point as near to its own centre stays.
+        nearest = (labelled.withColumnRenamed("cluster", "_own").crossJoin(F.broadcast(centres))
+                   .groupBy("customer_id", *FEATURES, "_own")
+                   .agg(F.min_by("_c", F.struct(dist, F.col("_c") != F.col("_own"), F.col("_c"))).alias("cluster")))
         # Each step reads the previous one twice: materialize it once.
-        labelled = nearest.select("customer_id", F.col("cluster").cast("int"), *FEATURES).checkpoint()
-    return labelled
+        nearest = nearest.select("customer_id", F.col("cluster").cast("int"), *FEATURES, "_own").checkpoint()
+        labelled = nearest.drop("_own")
+        if nearest.filter("cluster != _own").isEmpty():
+            return labelled
 
 
 def rfm_clusters(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
