@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bpe, fingerprints, license_scan, line_dedup, ngram_join, packing, quality_classifier,
-                            quality_rules, substring_dedup, toxicity)
+from marketlens.llm import (bpe, centroids, fingerprints, license_scan, line_dedup, merkle, ngram_join, packing,
+                            quality_classifier, quality_rules, substring_dedup, toxicity)
 from marketlens.llm.tables import held_out, read_table, stored, training_labels
 
 
@@ -109,3 +109,28 @@ def fingerprints_of_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
                        fingerprints.fingerprint(changed).alias("edited_fingerprint"),
                        fingerprints.likeness(found, changed).alias("near_edited"),
                        fingerprints.likeness(found, following).alias("near_next"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from its centroid, and the sums of these distances."""
+    found, centres = centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # one row for each centroid at most
+    rows = [(c, sums.get(c), sum(sums.values()), ",".join(map(str, centre))) for c, centre in enumerate(centres.tolist())]
+    known = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return (found.join(F.broadcast(known), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                    F.sha2("centroid", 256).alias("centroid_sha256")))
+
+
+def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a copy in which some documents were altered."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*docs.columns).alias("leaf"), F.when(
+        altered, merkle.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).alias("altered_leaf"))
+    proven = merkle.merkle_proofs(leaves, "leaf", "lang", ["doc_id"])
+    folded = merkle.fold(F.coalesce("altered_leaf", "leaf"), F.col("proof"))
+    return (proven.withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root",
+                    merkle.digest(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

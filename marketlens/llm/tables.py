@@ -30,9 +30,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     and Spark knows the table's size when it chooses how to join it.
     """
     keep_batches_small(df.sparkSession)
-    path = f"{new_work_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return StepTable(df, label).rows
+
+
+class StepTable:
+    """One step's rows, written as by :func:`stored`, that can be deleted once no later step reads them."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self._spark = df.sparkSession
+        self._path = f"{new_work_dir(self._spark, label)}/rows"
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def delete(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def held_out(doc_id: str = "doc_id"):
