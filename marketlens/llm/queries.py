@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (bpe, centroids, fingerprints, license_scan, line_dedup, merkle, ngram_join, packing,
-                            quality_classifier, quality_rules, substring_dedup, toxicity)
+                            personal_data, quality_classifier, quality_rules, substring_dedup, toxicity)
 from marketlens.llm.tables import held_out, read_table, stored, training_labels
 
 
@@ -134,3 +134,18 @@ def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("doc_id", "leaf", "subroot", "root",
                     merkle.digest(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document, by kind and place."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.find_personal_data("text", personal_data.fit_field(docs)).alias("f"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    kinds = F.col("f.base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("f.base")), 256).alias("base_sha256"),
+                        listed(F.col("f.spans")).alias("spans"))
