@@ -21,7 +21,7 @@ How the serial order is kept without a serial loop:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import ensure_checkpoint_dir
@@ -543,6 +543,29 @@ def _status_step(acc, r):
                                               F.when(~ok, reason).alias("reason")))).alias("log"))
 
 
+def status_moves(status: Column, requests: Column) -> Column:
+    """The changes of status that an order's requests cause, as ``(requested_at, was, now)`` in order.
+
+    ``status`` is the order's status before them; ``requests`` an array of ``requested_at,
+    request_id, new_status, is_buyer, is_seller`` in any order. The rules are those of
+    :func:`apply_status_requests`.
+    """
+    never = F.lit(None).cast("timestamp")
+    start = F.struct(status.alias("status"), *[never.alias(c) for c in (
+        "confirmed_at", "shipped_at", "delivered_at", "cancelled_at", "updated_at")],
+        F.array().cast("array<struct<request_id:bigint,ok:boolean,reason:string>>").alias("log"))
+    moves = "array<struct<requested_at:timestamp,was:string,now:string>>"
+
+    def step(acc: Column, r: Column) -> Column:
+        after, was = _status_step(acc["order"], r), acc["order"]["status"]
+        move = F.array(F.struct(r["requested_at"].alias("requested_at"), was.alias("was"), after["status"].alias("now")))
+        return F.struct(after.alias("order"), F.concat(acc["moves"], F.when(
+            after["status"] != was, move).otherwise(F.array().cast(moves))).alias("moves"))
+
+    return F.aggregate(F.sort_array(requests), F.struct(start.alias("order"), F.array().cast(moves).alias("moves")),
+                       step)["moves"]
+
+
 def apply_status_requests(m: Marketplace, requests: DataFrame) -> dict[str, DataFrame]:
     """Fold deduplicated status requests per order. Returns the next orders, the
     accepted cancellations ``(id, request_id, cancelled_at)`` and the rejected
