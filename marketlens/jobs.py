@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import (benchmark, catalog, churn, dashboard, inventory, platform, recommend, registry,
                                   reports, segmentation, spending, validation, vendor)
-from marketlens.plans import batch, quality, refresh, runs
+from marketlens.plans import batch, delivery, quality, refresh, runs
 from marketlens.plans.output import read_back, write_tables
 from marketlens.session import new_work_dir
 from marketlens.sources import export
@@ -423,15 +423,8 @@ def executive_summary_long(spark: SparkSession, path: str) -> DataFrame:
 
 def report_export(spark: SparkSession, path: str) -> DataFrame:
     m = _m(spark, path)
-    scoped = reports.scoped_reports(m, reports.report_rows(m))
-    folder = new_work_dir(spark, "report-export")
-    for name, rows in scoped.items():
-        flat = rows.select(*[c for c in rows.columns if not c.startswith("_")])
-        nested = [f.name for f in flat.schema.fields if f.dataType.typeName() in ("array", "struct", "map")]
-        flat = flat.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in flat.columns])
-        export.export_csv(flat, f"{folder}/{name}", partition_by=["recipient_id"])
-    written = {name: export.read_csv(spark, f"{folder}/{name}", "recipient_id bigint") for name in scoped}
-    return reports.delivery_counts({name: df.select("recipient_id") for name, df in written.items()})
+    delivered = delivery.deliver_reports(m, reports.report_rows(m), new_work_dir(spark, "report-export"))
+    return delivered.select("recipient_id", "report", "rows")
 
 
 def csv_export(spark: SparkSession, path: str) -> DataFrame:

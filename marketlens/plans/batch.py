@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators import changes
+from marketlens.operators import changes, patches
 from marketlens.plans.output import read_back, run_folder, write_tables
 from marketlens.sources.tables import Marketplace
 
@@ -123,6 +123,18 @@ def delete_products(m: Marketplace, requests: DataFrame, out: str | None = None)
     return changes.table_counts(written)
 
 
+def change_listings(m: Marketplace, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Listing inserts, updates and deletes: the next product table, beside every table they touch."""
+    paths = write_tables(run_folder(m.spark, "listing-changes", out), patches.apply_listing_changes(m, requests))
+    return read_back(m.spark, paths["products"])
+
+
+def change_sellers(m: Marketplace, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Profile edits, status decisions and commission changes: the next seller table."""
+    paths = write_tables(run_folder(m.spark, "seller-changes", out), patches.apply_seller_changes(m, requests))
+    return read_back(m.spark, paths["sellers"])
+
+
 def validate_carts(m: Marketplace) -> DataFrame:
     return changes.validate_carts(m)
 
