@@ -170,14 +170,30 @@ def quantiles_of_columns(df: DataFrame, wanted: dict[str, dict[str, float]]) ->
     ``(metric, value)`` and read from distributed cumulative counts, so no task
     holds all values.
     """
-    cols = list(wanted)
+    # A global aggregate: exactly one row, nulls over no input.
+    return _quantiles(df, F.lit(0), wanted).agg(*_named_quantiles(wanted))
+
+
+def quantiles_by_group(df: DataFrame, group: str, wanted: dict[str, dict[str, float]]) -> DataFrame:
+    """One row per ``group`` with a column per named quantile, as in :func:`quantiles_of_columns`."""
+    return _quantiles(df, F.col(group), wanted).groupBy(F.col("_group").alias(group)).agg(*_named_quantiles(wanted))
+
+
+def _named_quantiles(wanted: dict[str, dict[str, float]]) -> list[Column]:
+    names = [k for probs in wanted.values() for k in probs]
+    return [F.max(F.when(F.col("_q") == k, F.col("_v"))).cast("double").alias(k) for k in names]
+
+
+def _quantiles(df: DataFrame, group: Column, wanted: dict[str, dict[str, float]]) -> DataFrame:
+    """``_group, _q, _v``: each named quantile of each group."""
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_value")) for c in cols])).alias("_s"))
+        F.struct(F.struct(group.alias("group"), F.lit(c).alias("name")).alias("_metric"),
+                 F.col(c).cast("double").alias("_value")) for c in wanted])).alias("_s"))
     stacked = stacked.select("_s._metric", "_s._value").filter(F.col("_value").isNotNull())
-    cum = cumulative_counts(stacked, "_value", group="_metric")
+    cum = cumulative_counts(stacked, "_value", group="_metric").withColumn("_name", F.col("_metric.name"))
     spark = df.sparkSession
     qs = spark.createDataFrame([(c, k, float(v)) for c, probs in wanted.items() for k, v in probs.items()],
-                               "_metric string, _q string, _p double").coalesce(1)
+                               "_name string, _q string, _p double").coalesce(1)
     pos = F.col("_p") * (F.col("_n") - 1)
     lo, hi = F.floor(pos), F.ceil(pos)
 
@@ -185,14 +201,12 @@ def quantiles_of_columns(df: DataFrame, wanted: dict[str, dict[str, float]]) ->
         return (F.col("_below") <= index) & (index < F.col("_below") + F.col("_ties"))
 
     # A handful of requested quantiles: a bounded broadcast.
-    picked = (cum.join(F.broadcast(qs), "_metric")
-              .withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_frac", pos - lo)
-              .filter(covers(F.col("_lo")) | covers(F.col("_hi")))
-              .groupBy("_q")
-              .agg(F.max(F.when(covers(F.col("_lo")), F.col("_value"))).alias("_vlo"),
-                   F.max(F.when(covers(F.col("_hi")), F.col("_value"))).alias("_vhi"),
-                   F.first("_frac").alias("_frac"))
-              .withColumn("_v", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
-    names = [k for probs in wanted.values() for k in probs]
-    # A global aggregate: exactly one row, nulls over no input.
-    return picked.agg(*[F.max(F.when(F.col("_q") == k, F.col("_v"))).cast("double").alias(k) for k in names])
+    return (cum.join(F.broadcast(qs), "_name")
+            .withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_frac", pos - lo)
+            .filter(covers(F.col("_lo")) | covers(F.col("_hi")))
+            .groupBy("_metric", "_q")
+            .agg(F.max(F.when(covers(F.col("_lo")), F.col("_value"))).alias("_vlo"),
+                 F.max(F.when(covers(F.col("_hi")), F.col("_value"))).alias("_vhi"),
+                 F.first("_frac").alias("_frac"))
+            .select(F.col("_metric.group").alias("_group"), "_q",
+                    (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_v")))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import (benchmark, catalog, churn, dashboard, inventory, platform, recommend, registry,
-                                  reports, segmentation, spending, validation, vendor)
+from marketlens.operators import (benchmark, catalog, churn, dashboard, history, inventory, platform, recommend,
+                                  registry, reports, segmentation, spending, validation, vendor)
 from marketlens.plans import batch, delivery, quality, refresh, runs
 from marketlens.plans.output import read_back, write_tables
 from marketlens.session import new_work_dir
@@ -409,6 +409,14 @@ def cluster_silhouette(spark: SparkSession, path: str) -> DataFrame:
     return score
 
 
+# History
+def analytics_history_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """Churn, segment and revenue figures of every past month."""
+    m = _m(spark, path)
+    paths = write_tables(new_work_dir(spark, "analytics-history"), {"customer_states": history.customer_states(m)})
+    return history.analytics_history(m, read_back(spark, paths["customer_states"]))
+
+
 # Reports
 def executive_summary_report(spark: SparkSession, path: str) -> DataFrame:
     summary = reports.executive_summary(_m(spark, path))

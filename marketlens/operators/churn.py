@@ -9,7 +9,7 @@ middle order, is 0 for every history, so the score tops out at 65.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import SNAPSHOT, day_of, day_start, round_even, utc_date
@@ -41,6 +41,19 @@ def recent_activity(m: Marketplace, as_of=SNAPSHOT, days: int = 30) -> DataFrame
             .select("customer_id", F.coalesce("_seen", F.lit(False)).alias("still_browsing")))
 
 
+def risk_score(orders: Column, first: Column, last: Column, day: Column) -> Column:
+    """Risk on ``day`` of a customer with so many orders between two dates: how long the last one is
+    past against the customer's own pace. Without orders it is fixed."""
+    gap = F.greatest(F.datediff(last, first), F.lit(1)).cast("double") / orders
+    recency = F.least(F.lit(100.0), F.datediff(day, last) / F.greatest(gap * 2, F.lit(14.0)) * 100.0)
+    risk = F.least(F.lit(100.0), F.greatest(F.lit(0.0), round_even(recency * RECENCY_WEIGHT, 1)))
+    return F.when(last.isNotNull(), risk).otherwise(F.lit(NO_ORDER_RISK))
+
+
+def risk_level(score: Column) -> Column:
+    return F.when(score >= HIGH_FROM, "high").when(score >= MEDIUM_FROM, "medium").otherwise("low")
+
+
 def churn_scores(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
     """Risk score, level, browsing flag and reason for every customer account."""
     per = valid_orders_until(m, as_of).groupBy("customer_id").agg(
@@ -52,20 +65,15 @@ def churn_scores(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
               .join(recent_activity(m, as_of), "customer_id", "left"))
     has_orders = F.col("_n").isNotNull()
     recency = F.datediff(day_of(as_of), F.col("_last"))
-    gap = F.greatest(F.datediff(F.col("_last"), F.col("_first")), F.lit(1)).cast("double") / F.col("_n")
-    recency_score = F.least(F.lit(100.0), recency / F.greatest(gap * 2, F.lit(14.0)) * 100.0)
-    risk = F.least(F.lit(100.0), F.greatest(F.lit(0.0), round_even(recency_score * RECENCY_WEIGHT, 1)))
     scored = joined.select(
         "customer_id", "name", "email",
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("orders"),
         F.when(has_orders, recency).cast("int").alias("recency_days"),
-        F.when(has_orders, risk).otherwise(F.lit(NO_ORDER_RISK)).alias("risk_score"),
+        risk_score(F.col("_n"), F.col("_first"), F.col("_last"), day_of(as_of)).alias("risk_score"),
         F.when(has_orders, F.coalesce("still_browsing", F.lit(False))).otherwise(F.lit(False))
         .alias("still_browsing"),
         has_orders.alias("_has"))
-    level = (F.when(F.col("risk_score") >= HIGH_FROM, "high")
-             .when(F.col("risk_score") >= MEDIUM_FROM, "medium").otherwise("low"))
-    scored = scored.withColumn("risk_level", level)
+    scored = scored.withColumn("risk_level", risk_level(F.col("risk_score")))
     high_text = F.format_string(REASON_HIGH.replace("{days}", "%d"), F.col("recency_days"))
     reason = (F.when(~F.col("_has"), F.lit(REASON_NO_ORDERS))
               .when((F.col("risk_level") != "low") & F.col("still_browsing"), F.lit(REASON_BROWSING))

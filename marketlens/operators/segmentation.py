@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import EVENT_TYPES, SNAPSHOT, day_of, is_valid, quantiles_of_columns, ts, utc_date
@@ -215,17 +215,21 @@ def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) ->
         .alias("silhouette_score"))
 
 
+def segment_rule(recency: Column, frequency: Column, monetary: Column) -> Column:
+    """The segment by the thresholds ``r50, r75, f50, m75`` beside the values; the first match wins."""
+    return (F.when((monetary >= F.col("m75")) & (recency <= F.col("r50")), "Champions")
+            .when((frequency >= F.col("f50")) & (recency <= F.col("r75")), "Loyal Customers")
+            .when(recency > F.col("r75"), "At Risk")
+            .otherwise("New / Low Engagement"))
+
+
 def segment_labels(rfm: DataFrame) -> DataFrame:
     """Rule-based label from population percentiles; the first matching rule wins."""
     thresholds = quantiles_of_columns(rfm, {"recency_days": {"r50": 0.5, "r75": 0.75},
                                             "frequency": {"f50": 0.5}, "monetary": {"m75": 0.75}})
     # One row of thresholds: a bounded broadcast.
     joined = rfm.crossJoin(F.broadcast(thresholds))
-    rec, freq, mon = F.col("recency_days"), F.col("frequency"), F.col("monetary").cast("double")
-    label = (F.when((mon >= F.col("m75")) & (rec <= F.col("r50")), "Champions")
-             .when((freq >= F.col("f50")) & (rec <= F.col("r75")), "Loyal Customers")
-             .when(rec > F.col("r75"), "At Risk")
-             .otherwise("New / Low Engagement"))
+    label = segment_rule(F.col("recency_days"), F.col("frequency"), F.col("monetary").cast("double"))
     return joined.select(*rfm.columns, label.alias("segment_label"))
 
 
