@@ -35,6 +35,7 @@ CONTENT_WEIGHT = 0.3
 PAIR_CHUNK = 256
 LEVEL_BUCKETS = 4096
 QUARTER_PI = math.pi / 4
+TIE_ANGLE = 1.2e-4  # beyond this distance from a product's angle, weighted scores differ at 9 places
 
 
 def sellable_products(m: Marketplace) -> DataFrame:
@@ -77,14 +78,16 @@ def cosine_pairs(matrix: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
              .select("customer_id", F.col("_other").alias("_a"), F.col("_chunk").alias("_b"),
                      F.col("product_id").alias("_j"), F.col("quantity").alias("_qj")))
     dots = (left.join(right, ["customer_id", "_a", "_b"])
-            .filter(F.col("_i") != F.col("_j"))
+            .filter(F.col("_i") < F.col("_j"))
             .groupBy("_i", "_j").agg(F.sum(F.col("_qi") * F.col("_qj")).cast("double").alias("_dot")))
     ni = norms.select(F.col("product_id").alias("_i"), F.col("_norm").alias("_ni"))
     nj = norms.select(F.col("product_id").alias("_j"), F.col("_norm").alias("_nj"))
-    return (dots.join(ni, "_i").join(nj, "_j")
-            .select(F.col("_i").alias("product_id"), F.col("_j").alias("other_id"),
-                    (F.col("_dot") / (F.col("_ni") * F.col("_nj"))).alias("score"))
-            .filter(F.col("score") > 0))
+    scored = (dots.join(ni, "_i").join(nj, "_j")
+              .withColumn("score", F.col("_dot") / (F.col("_ni") * F.col("_nj"))).filter(F.col("score") > 0))
+    # Each pair is counted once and then given in both directions.
+    both = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_id"), "score")
+                     for a, b in (("_i", "_j"), ("_j", "_i"))])
+    return scored.select(F.inline(both))
 
 
 def collab_enabled(m: Marketplace, sellable: DataFrame) -> DataFrame:
@@ -136,8 +139,10 @@ class PriceIndex:
         self.buckets = buckets
         up = Window.partitionBy("cat").orderBy("t", "product_id")
         down = Window.partitionBy("cat").orderBy(F.desc("t"), "product_id")
+        same = Window.partitionBy("cat", "t").orderBy("product_id")
         self.ranked = (catalog.withColumn("up_rank", F.row_number().over(up) - 1)
-                       .withColumn("down_rank", F.row_number().over(down) - 1))
+                       .withColumn("down_rank", F.row_number().over(down) - 1)
+                       .withColumn("level_rank", F.row_number().over(same).cast("long")))
         sizes = catalog.groupBy("cat").agg(F.count(F.lit(1)).alias("cat_n"))
         levels = (catalog.groupBy("cat", "t").agg(F.count(F.lit(1)).alias("cnt"))
                   .withColumn("vb", self.bucket(F.col("t"))))
@@ -157,7 +162,8 @@ class PriceIndex:
 
     def nearest(self, queries: DataFrame, keys: list[str], n: int) -> DataFrame:
         """For queries ``(keys..., cat, phi, k)``: the ``n + k`` products of ``cat``
-        nearest above and below ``phi`` in rank order. Returns ``(keys..., product_id)``."""
+        nearest above and below ``phi`` in rank order, and all that tie with the farthest of
+        them. Returns ``(keys..., product_id)``."""
         q = queries.withColumn("vb", self.bucket(F.col("phi")))
         below = (q.alias("q")
                  .join(self.levels.alias("l"),
@@ -170,10 +176,32 @@ class PriceIndex:
                .withColumn("_down", F.col("cat_n") - F.col("_up")))
         width = F.lit(n) + F.col("k") - 1
         ups = (pos.withColumn("up_rank", F.explode(F.sequence(F.col("_up"), F.col("_up") + width)))
-               .join(self.ranked.select("cat", "up_rank", "product_id"), ["cat", "up_rank"]))
+               .join(self.ranked.select("cat", "up_rank", "product_id", "t"), ["cat", "up_rank"]))
         downs = (pos.withColumn("down_rank", F.explode(F.sequence(F.col("_down"), F.col("_down") + width)))
-                 .join(self.ranked.select("cat", "down_rank", "product_id"), ["cat", "down_rank"]))
-        return ups.select(*keys, "product_id").unionByName(downs.select(*keys, "product_id"))
+                 .join(self.ranked.select("cat", "down_rank", "product_id", "t"), ["cat", "down_rank"]))
+        found = ups.select(*keys, "cat", "k", "product_id", F.col("t").alias("_up"), F.lit(None).cast("double").alias("_down"))
+        found = found.unionByName(
+            downs.select(*keys, "cat", "k", "product_id", F.lit(None).cast("double").alias("_up"), F.col("t").alias("_down")))
+        return found.select(*keys, "product_id").unionByName(self._as_good(found, keys, n))
+
+    def _as_good(self, found: DataFrame, keys: list[str], n: int) -> DataFrame:
+        """Products just beyond the farthest ones found, whose scores can equal theirs at 9 places.
+
+        Near its peak a score hardly changes with the price, so a product a little farther away may
+        win the tie by its id. Of equal prices the lowest ids suffice.
+        """
+        ends = found.groupBy(*keys, "cat", "k").agg(F.max("_up").alias("_up"), F.min("_down").alias("_down"))
+        ends = ends.select(*keys, "cat", "k", F.explode(F.array(
+            F.struct(F.col("_up").alias("t"), F.lit(1).alias("way")), F.struct(F.col("_down").alias("t"), F.lit(-1).alias("way"))))
+            .alias("_end")).filter(F.col("_end.t").isNotNull())
+        ends = ends.withColumn("vb", F.explode(F.array_distinct(F.array(
+            self.bucket(F.col("_end.t")), self.bucket(F.col("_end.t") + F.col("_end.way") * TIE_ANGLE)))))
+        beyond = (F.col("t") - F.col("_end.t")) * F.col("_end.way")
+        levels = (ends.join(self.levels.select("cat", "vb", "t", "cnt"), ["cat", "vb"])
+                  .filter((beyond > 0) & (beyond <= TIE_ANGLE))
+                  .withColumn("level_rank", F.explode(F.sequence(F.lit(1).cast("long"), F.least("cnt", F.col("k") + n)))))
+        return levels.join(self.ranked.select("cat", "t", "level_rank", "product_id"),
+                           ["cat", "t", "level_rank"]).select(*keys, "product_id")
 
 
 def category_top_lists(catalog: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
@@ -396,7 +424,7 @@ def recommendation_backtest(m: Marketplace, as_of=SNAPSHOT, holdout: int = 14, k
     expanded = (mine_s.withColumnRenamed("product_id", "_b")
                 .join(sims.select(F.col("product_id").alias("_b"), F.col("other_id").alias("product_id"),
                                   F.col("score").alias("_s")), "_b")
-                .select("customer_id", "product_id", "_s"))
+                .groupBy("customer_id", "product_id").agg(F.sum("_s").alias("collab")))
     # Zero-score candidates: the lowest ids the buyer has not bought, from a prefix
     # of the id-ordered training catalogue as long as k plus its basket.
     ordered = (cumulative_counts(items, "product_id")
