@@ -128,15 +128,13 @@ def lloyd_settle(labelled: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.checkpoint()
     while True:
-        centres = labelled.groupBy(F.col("cluster").alias("_c")).agg(
-            *[F.avg(f).alias(f"_{f}") for f in FEATURES])
-        dist = sum((F.col(f) - F.col(f"_{f}")) ** 2 for f in FEATURES)
-        # Centres are at most k rows: a bounded broadcast. A point as near to its own centre stays.
-        nearest = (labelled.withColumnRenamed("cluster", "_own").crossJoin(F.broadcast(centres))
-                   .groupBy("customer_id", *FEATURES, "_own")
-                   .agg(F.min_by("_c", F.struct(dist, F.col("_c") != F.col("_own"), F.col("_c"))).alias("cluster")))
-        # Each step reads the previous one twice: materialize it once.
-        nearest = nearest.select("customer_id", F.col("cluster").cast("int"), *FEATURES, "_own").checkpoint()
+        centres = labelled.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()  # k rows at most
+        # The nearest centre is found on the row itself. A point as near to its own centre stays.
+        ways = [F.struct(sum((F.col(f) - F.lit(c[f])) ** 2 for f in FEATURES).alias("distance"),
+                         (F.col("_own") != c.cluster).alias("moves"), F.lit(c.cluster).alias("cluster")) for c in centres]
+        nearest = (labelled.withColumnRenamed("cluster", "_own")
+                   .select("customer_id", F.array_min(F.array(*ways))["cluster"].cast("int").alias("cluster"), *FEATURES, "_own")
+                   .checkpoint())  # each step reads the previous one twice
         labelled = nearest.drop("_own")
         if nearest.filter("cluster != _own").isEmpty():
             return labelled
@@ -150,69 +148,49 @@ def rfm_clusters(m: Marketplace, as_of=SNAPSHOT) -> DataFrame:
 def silhouette(points: DataFrame, labels: DataFrame, block_rows: int = 2048) -> DataFrame:
     """Exact mean Euclidean silhouette of ``labels`` over ``points``.
 
-    All pairs are scored, but never as rows: points are hashed into blocks of about
-    ``block_rows``, each pair of blocks is one Arrow batch scored with NumPy, and
-    only per (point, cluster) distance sums leave the task. Returns
+    Customers with equal values and label are one point with a weight, so that all who never
+    bought are compared once. Every two blocks of about ``block_rows`` points meet in one task,
+    which returns only each point's distance sums to the clusters of the other block. Returns
     ``(n_clusters, silhouette_score)``; the score is null unless 2 <= clusters <= n-1.
     """
     features = list(FEATURES)
+    point = ["cluster", *features]
 
     # Defined here so that it travels to the Python workers by value.
-    def pair_block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Inside one block pair: per left point, distance sums and counts to the right
-        points of each cluster."""
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({"customer_id": pd.Series(dtype="int64"), "other": pd.Series(dtype="int32"),
-                                 "dist_sum": pd.Series(dtype="float64"), "cnt": pd.Series(dtype="int64")})
-        a = left[features].to_numpy(dtype=float)
-        b = right[features].to_numpy(dtype=float)
-        sq = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2.0 * (a @ b.T)
-        d = np.sqrt(np.maximum(sq, 0.0))
-        same = left["customer_id"].to_numpy()[:, None] == right["customer_id"].to_numpy()[None, :]
-        d = np.where(same, 0.0, d)
-        labels = right["cluster"].to_numpy()
+    def distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        """For each point its weighted distance sum to every cluster of the other block."""
+        first = pdf["_own"] == pdf["_i"]
+        inner = (pdf["_i"] == pdf["_j"]).all()
+        left, right = (pdf, pdf) if inner else (pdf[first], pdf[~first])
+        squares = sum(np.subtract.outer(left[f].to_numpy(), right[f].to_numpy()) ** 2 for f in features)
+        distances = np.sqrt(squares)
         out = []
-        for c in np.unique(labels):
-            mask = labels == c
-            cnt = mask.sum() - same[:, mask].sum(axis=1)
-            out.append(pd.DataFrame({"customer_id": left["customer_id"].to_numpy(), "other": int(c),
-                                     "dist_sum": d[:, mask].sum(axis=1), "cnt": cnt.astype("int64")}))
+        for own, others, d in ((left, right, distances), (right, left, distances.T))[:1 if inner else 2]:
+            for c in others["cluster"].unique():
+                same = (others["cluster"] == c).to_numpy()
+                out.append(own[point].assign(other=c, total=d[:, same] @ others["weight"].to_numpy(dtype=float)[same]))
         return pd.concat(out, ignore_index=True)
 
-    data = points.join(labels, "customer_id").select("customer_id", "cluster", *FEATURES)
-    n = data.count()
-    blocks = max(1, -(-n // block_rows))
-    keyed = data.withColumn("_blk", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)))
-    spark = points.sparkSession
-    pairs = spark.range(blocks).select(F.col("id").alias("_a")).crossJoin(
-        spark.range(blocks).select(F.col("id").alias("_b")))
-    pairs = pairs.withColumn("_pair", F.col("_a") * blocks + F.col("_b"))
-    left = keyed.join(F.broadcast(pairs), keyed._blk == pairs._a).withColumn("_side", F.lit(0))
-    right = keyed.join(F.broadcast(pairs), keyed._blk == pairs._b).withColumn("_side", F.lit(1))
-    cols = ["_pair", "_side", "customer_id", "cluster", *FEATURES]
-    sums = (left.select(cols).unionByName(right.select(cols))
-            .groupBy("_pair")
-            .applyInPandas(pair_block_sums, "customer_id long, other int, dist_sum double, cnt long")
-            .groupBy("customer_id", "other").agg(F.sum("dist_sum").alias("_s"), F.sum("cnt").alias("_n")))
-    own = data.select("customer_id", "cluster")
-    per = sums.join(own, "customer_id").groupBy("customer_id", "cluster").agg(
-        F.max(F.when(F.col("other") == F.col("cluster"), F.try_divide(F.col("_s"), F.col("_n")))).alias("_a"),
-        F.max(F.when(F.col("other") == F.col("cluster"), F.col("_n"))).alias("_own_n"),
-        F.min(F.when((F.col("other") != F.col("cluster")) & (F.col("_n") > 0), F.col("_s") / F.col("_n")))
-        .alias("_b"))
-    a, b = F.coalesce("_a", F.lit(0.0)), F.col("_b")
-    score = (F.when(F.coalesce("_own_n", F.lit(0)) == 0, F.lit(0.0))
-             .when((a == 0) & (b == 0), F.lit(0.0))
-             .otherwise((b - a) / F.greatest(a, b)))
-    clusters = own.agg(F.count_distinct("cluster").cast("int").alias("n_clusters"),
-                       F.count(F.lit(1)).alias("_n"))
-    mean = per.agg(F.avg(score).alias("_score"))
-    return clusters.crossJoin(mean).select(
-        "n_clusters",
-        F.when((F.col("n_clusters") >= 2) & (F.col("n_clusters") <= F.col("_n") - 1), F.col("_score"))
-        .alias("silhouette_score"))
+    data = (points.join(labels, "customer_id").groupBy(*point).agg(F.count(F.lit(1)).alias("weight")))
+    sizes = data.groupBy("cluster").agg(F.sum("weight").alias("size"), F.count(F.lit(1)).alias("_points"))
+    found = sizes.collect()  # one row for each cluster
+    n, blocks = sum(r["size"] for r in found), max(1, -(-sum(r["_points"] for r in found) // block_rows))
+    own, other = F.pmod(F.xxhash64(*point), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    paired = data.withColumn("_own", own).withColumn("_other", other).select(
+        *point, "weight", "_own", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+    kinds = ", ".join(f"{f} double" for f in features)
+    sums = (paired.groupBy("_i", "_j").applyInPandas(distance_sums, f"cluster int, {kinds}, other int, total double")
+            .groupBy(*point, "other").agg(F.sum("total").alias("total")))
+    # One size for each cluster: a bounded broadcast.
+    per = (sums.join(F.broadcast(sizes.select(F.col("cluster").alias("other"), "size")), "other").groupBy(*point).agg(
+        F.max(F.when(F.col("other") == F.col("cluster"), F.try_divide("total", F.col("size") - 1))).alias("_a"),
+        F.min(F.when(F.col("other") != F.col("cluster"), F.col("total") / F.col("size"))).alias("_b"))
+        .join(data, point))
+    a, b = F.col("_a"), F.col("_b")
+    score = F.when(a.isNull() | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    clusters = len(found)
+    mean = F.sum(score * F.col("weight")) / F.lit(n) if 2 <= clusters <= n - 1 else F.lit(None)
+    return per.agg(F.lit(clusters).cast("int").alias("n_clusters"), mean.cast("double").alias("silhouette_score"))
 
 
 def segment_rule(recency: Column, frequency: Column, monetary: Column) -> Column:

@@ -110,8 +110,9 @@ def _brute_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
 def test_silhouette_matches_brute_force(spark, block_rows):
     from marketlens.operators.segmentation import silhouette
     rng = np.random.default_rng(7)
-    pts = np.vstack([rng.normal(0, 1, (9, 3)), rng.normal(4, 1, (7, 3)), [[10.0, 10.0, 10.0]]])
-    labels = np.array([0] * 9 + [1] * 7 + [2])
+    # Six equal points count six times; one of them has another label.
+    pts = np.vstack([rng.normal(0, 1, (9, 3)), rng.normal(4, 1, (7, 3)), [[10.0, 10.0, 10.0]], [[2.0, 0.0, 1.0]] * 6])
+    labels = np.array([0] * 9 + [1] * 7 + [2] + [0] * 5 + [1])
     rows = [(i, float(x), float(y), float(z)) for i, (x, y, z) in enumerate(pts)]
     points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
     lab = spark.createDataFrame([(i, int(c)) for i, c in enumerate(labels)], "customer_id long, cluster int")
