@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (benchmark, catalog, churn, dashboard, history, inventory, platform, recommend,
-                                  registry, reports, segmentation, spending, validation, vendor)
+                                  registry, reports, retention, segmentation, settlement, spending, validation, vendor)
 from marketlens.plans import batch, delivery, quality, refresh, runs
 from marketlens.plans.output import read_back, write_tables
 from marketlens.session import new_work_dir
@@ -417,6 +417,37 @@ def analytics_history_backfill(spark: SparkSession, path: str) -> DataFrame:
     return history.analytics_history(m, read_back(spark, paths["customer_states"]))
 
 
+# Retention and settlement
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return retention.customer_cohort_retention(_m(spark, path))
+
+
+def customer_engagement_trend(spark: SparkSession, path: str) -> DataFrame:
+    return retention.customer_engagement_trend(_m(spark, path))
+
+
+def product_conversion_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return retention.product_conversion_funnel(_m(spark, path))
+
+
+def vendor_fulfilment_times(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.vendor_fulfilment_times(_m(spark, path))
+
+
+def vendor_settlement_run(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly statements of every vendor, written beside the orders whose lines disagree with them."""
+    folder = new_work_dir(spark, "settlement")
+    orders = read_back(spark, write_tables(folder, {"orders": settlement.orders_with_line_totals(_m(spark, path)).select(
+        "id", "vendor_id", "created_at", "status", "total_amount", "commission_amount", "vendor_earning", "lines_amount")})["orders"])
+    paths = write_tables(folder, {"statements": settlement.vendor_settlement(orders),
+                                  "mismatched_orders": settlement.mismatched_orders(orders)})
+    return read_back(spark, paths["statements"])
+
+
+def vendor_scorecard_nested(spark: SparkSession, path: str) -> DataFrame:
+    return benchmark.vendor_scorecard(_m(spark, path), nested=True).withColumnRenamed("weekly_trend", "revenue_trend")
+
+
 # Reports
 def executive_summary_report(spark: SparkSession, path: str) -> DataFrame:
     summary = reports.executive_summary(_m(spark, path))

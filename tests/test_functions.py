@@ -155,3 +155,19 @@ def test_kmeans_partition_invariants(spark, root):
     dists = ((points[feats].to_numpy()[:, None, :] - centres.to_numpy()[None, :, :]) ** 2).sum(axis=2)
     own = dists[np.arange(len(points)), [list(centres.index).index(c) for c in labels.loc[points.index]]]
     assert np.all(own <= dists.min(axis=1) + 1e-9)
+
+
+def test_nested_scorecard_lists_every_week(spark, root):
+    import os
+    from marketlens import jobs
+    path = os.path.join(root, "sf0.001")
+    nested = {r.vendor_id: r for r in jobs.vendor_scorecard_nested(spark, path).collect()}
+    flat = jobs.vendor_scorecard(spark, path).collect()
+    weeks = {}
+    for r in jobs.vendor_weekly_trend(spark, path).collect():
+        weeks.setdefault(r.vendor_id, []).append((r.week_label, r.revenue))
+    assert len(flat) == len(nested)
+    for row in flat:
+        assert tuple(nested[row.vendor_id])[:-1] == tuple(row)
+        assert [tuple(w) for w in nested[row.vendor_id].revenue_trend] == sorted(weeks[row.vendor_id])
+        assert len(weeks[row.vendor_id]) == 12
