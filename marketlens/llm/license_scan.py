@@ -7,6 +7,8 @@ them the ``regex`` library verifies the notice with bounded errors and reports i
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -39,6 +41,7 @@ NOTICES = {
     "dedicated to the public domain": "public-domain",
 }
 CHARS_PER_EDIT = 10  # one edit is allowed for so many characters of a notice
+LONGEST = max(map(len, NOTICES)) * (CHARS_PER_EDIT + 1) // CHARS_PER_EDIT  # characters of a notice with its edits
 RESULT = ("n_words long, starts array<long>, base_labels array<string>, labels array<string>, score double, "
           "notices array<struct<label string, edits int, first_word long, last_word long, text string>>")
 # Letters, digits and all bytes beyond ASCII make words; A-Z count as a-z.
@@ -63,34 +66,53 @@ def _searcher() -> tuple[ahocorasick.Automaton, dict]:
     return automaton, patterns
 
 
+def _word_numbers(words: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The numbers of the words in which spans, given in order of their start, begin and end."""
+    before = number = 0
+    for at, to in spans:
+        number += words.count(" ", before, at)
+        before = at
+        yield number, number + words.count(" ", at, to)
+
+
 def find_notices(words: str) -> list[dict]:
-    """The notices in a text of lower-case words joined by blanks, by place."""
+    """The notices in a text of lower-case words joined by blanks, by place.
+
+    Neighbouring notices are told apart; where two kinds overlap, the one with fewer edits stands.
+    """
     automaton, patterns = _searcher()
     found, searched = {}, {}
     for end, (size, places) in automaton.iter(words):
         for notice, offset in places:
             pattern, edits = patterns[notice]
-            start = end + 1 - size - offset - edits
-            if start < searched.get(notice, -1):
+            seed, last = end + 1 - size, searched.get(notice, 0)
+            if seed < last:
                 continue  # inside a span that was already reported
-            at, to = max(0, start), min(len(words), start + len(notice) + 2 * edits)
-            if match := pattern.search(words, at, to):
+            start = seed - offset - edits
+            if match := pattern.search(words, max(last, start), min(len(words), start + len(notice) + 2 * edits)):
                 searched[notice] = match.end()
                 found[match.start(), match.end(), notice] = sum(match.fuzzy_counts)
-    return [{"label": NOTICES[notice], "edits": edits, "first_word": words.count(" ", 0, at),
-             "last_word": words.count(" ", 0, to), "text": words[at:to], "score": 1 - edits / len(notice)}
-            for (at, to, notice), edits in sorted(found.items())
-            if not any(a < to and at < b and e < edits for (a, b, _), e in found.items())]  # a closer notice stands there
+    ordered = sorted(found.items())
+    starts = [at for (at, _, _), _ in ordered]
+    kept = []
+    for (at, to, notice), edits in ordered:
+        near = ordered[bisect_left(starts, at - LONGEST):bisect_left(starts, to)]
+        if not any(a < to and at < b and e < edits for (a, b, _), e in near):
+            kept.append((at, to, notice, edits))
+    numbers = _word_numbers(words, [(at, to) for at, to, *_ in kept])
+    return [{"label": NOTICES[notice], "edits": edits, "first_word": first, "last_word": last, "text": words[at:to],
+             "score": 1 - edits / len(notice)} for (at, to, notice, edits), (first, last) in zip(kept, numbers)]
 
 
 def find_phrases(words: str) -> list[tuple[int, str]]:
     """First word and label of every place where a phrase's words stand consecutively."""
     padded, places = f" {words} ", []
     for phrase, label in PHRASES.items():
-        at = padded.find(f" {phrase} ")
+        at, before, number = padded.find(f" {phrase} "), 0, 0
         while at >= 0:
-            places.append((padded.count(" ", 0, at), label))
-            at = padded.find(f" {phrase} ", at + 1)
+            number += padded.count(" ", before, at)
+            places.append((number, label))
+            before, at = at, padded.find(f" {phrase} ", at + 1)
     return sorted(places)
 
 

@@ -167,6 +167,22 @@ def test_misspelt_notices_are_found():
     assert license_scan.find_phrases("cc by cc by") == [(0, "cc-by"), (2, "cc-by")]
 
 
+def test_every_notice_is_found_wherever_it_stands():
+    rng = random.Random(8)
+    for _ in range(400):
+        words, planted = [], []
+        for _ in range(rng.randint(1, 6)):
+            notice, label = rng.choice(list(license_scan.NOTICES.items()))
+            typed = list(notice)
+            # Made-up typing errors, up to the allowed number, in the middle of the notice.
+            for at in rng.sample(range(4, len(notice) - 4), rng.randint(0, len(notice) // license_scan.CHARS_PER_EDIT)):
+                typed[at] = typed[at] if typed[at] == " " else rng.choice(["", "q", typed[at] + "q"])
+            planted.append((len(words), label))
+            words += "".join(typed).split(" ") + ["filler"] * rng.choice([0, 0, 1, 9])
+        found = [(n["first_word"], n["label"]) for n in license_scan.find_notices(" ".join(words))]
+        assert set(planted) <= set(found), (" ".join(words), planted, found)
+
+
 def test_gapped_insults_score_higher():
     model = toxicity.fit_machine({"stupid": 9.0, "idiot": 9.0}, ["table", "window", "garden", "stone", "idea", "study"])
     assert min(model.decisions(["stuupid", "idiiot"])) > max(model.decisions(["table", "garden"]))
