@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import keeps_columns, stored
 
 MAX_SHARE = 0.05
 MIN_PAGES = 5
@@ -45,6 +45,7 @@ def boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_
             .groupBy("_host").agg(F.sort_array(F.collect_list("_line")).alias("_boilerplate")))
 
 
+@keeps_columns
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_share: float = MAX_SHARE,
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """The pages without their host's boilerplate lines, and ``lines_dropped`` for each.

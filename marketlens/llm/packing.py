@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.bpe import encoder, tokenizer_path
+from marketlens.llm.tables import keeps_columns
 
 CAPACITY = 2048
 SEARCH_STEPS = 4000
@@ -94,6 +95,7 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[di
     return plan
 
 
+@keeps_columns
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import keeps_columns, stored
 from marketlens.llm.words import Texts, text_runs
 
 MIN_WORDS = 50
@@ -104,6 +104,7 @@ def repeated_windows(texts: DataFrame, min_words: int = MIN_WORDS, seed_words: i
             .groupBy("_id", "_key").agg(F.collect_set("_at").alias("_starts")))
 
 
+@keeps_columns
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                  seed_words: int = SEED_WORDS) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_words`` to the documents.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,28 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_ROWS)
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator use column names that begin with ``_`` for itself.
+
+    Such columns of the caller's table are put aside under other names and come back as they were.
+    """
+
+    @wraps(operator)
+    def run(*args, **options):
+        table = next(a for a in args if isinstance(a, DataFrame))
+        aside = {c: f"caller_column_{i}" for i, c in enumerate(table.columns) if c.startswith("_")}
+
+        def given(value):
+            if value is table:
+                return table.withColumnsRenamed(aside)
+            return aside.get(value, value) if isinstance(value, str) else value
+
+        found = operator(*map(given, args), **{name: given(value) for name, value in options.items()})
+        return found.withColumnsRenamed({there: name for name, there in aside.items()})
+
+    return run
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     keep_batches_small(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

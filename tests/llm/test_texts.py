@@ -183,6 +183,25 @@ def test_every_notice_is_found_wherever_it_stands():
         assert set(planted) <= set(found), (" ".join(words), planted, found)
 
 
+CLASHING = ["_id", "_key", "_text", "_host", "_doc", "_node", "_n", "_new", "_original", "_nth", "_salt"]
+
+
+@pytest.mark.parametrize("operator", [
+    line_dedup.drop_boilerplate, substring_dedup.drop_repeats, ngram_join.similar_components,
+    lambda docs: packing.pack(docs.withColumn("length", F.lit(7).cast("long"))),
+    lambda docs: corpus_pipeline.drop_boilerplate_lines(docs.sparkSession, docs, ""),
+    lambda docs: corpus_pipeline.drop_near_duplicates(docs.sparkSession, docs, ""),
+    lambda docs: corpus_pipeline.drop_repeated_passages(docs.sparkSession, docs, "")])
+def test_columns_of_the_caller_stay(spark, operator):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, None, None), (None, "", "x"), (3, "d " * 70, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.coalesce("doc_id", F.lit(0))) for c in CLASHING})
+    for table in (docs, docs.limit(0)):
+        found = operator(table).select("doc_id", *CLASHING).collect()
+        assert bool(found) == (table is docs)
+        assert all(r[c] == f"{c}{r.doc_id or 0}" for r in found for c in CLASHING)
+
+
 def test_gapped_insults_score_higher():
     model = toxicity.fit_machine({"stupid": 9.0, "idiot": 9.0}, ["table", "window", "garden", "stone", "idea", "study"])
     assert min(model.decisions(["stuupid", "idiiot"])) > max(model.decisions(["table", "garden"]))
