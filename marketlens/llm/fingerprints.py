@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARAGRAPH_WORDS = 32  # longer lines are cut, so that an edit costs only its own part of them
+PARAGRAPH_WORDS = 64  # a paragraph without a place to cut it ends after so many words
+CUT_AFTER = "[a-d][.!?]"  # long lines are cut after words that end so
 WIDTH = 4  # cells in each third of a fingerprint
 DIGESTS_PER_TABLE = 16
 WIDTHS = (10, 24)  # cells in each third of the tables that are compared, one try after the other
@@ -23,8 +24,11 @@ PEELINGS = 10
 
 
 def digests(text: str | Column) -> Column:
-    """The distinct 64-bit paragraph digests of a text; none for null and empty texts."""
-    pattern = rf"(?:[^ \n]*+ ){{0,{PARAGRAPH_WORDS - 1}}}+[^ \n]*+[ \n]?+"
+    """The distinct 64-bit paragraph digests of a text; none for null and empty texts.
+
+    Where a long line is cut depends on its words alone, so an edit costs only its own part.
+    """
+    pattern = rf"(?:[^ \n]*+(?<!{CUT_AFTER}) ){{0,{PARAGRAPH_WORDS - 1}}}+[^ \n]*+[ \n]?+"
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
     return F.array_distinct(F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.xxhash64(p)))
 

@@ -63,6 +63,29 @@ def test_packing_is_gapless_and_tight(docs):
     assert packing.pack(pieces.limit(0), capacity=256).count() == 0
 
 
+def test_fillings_waste_as_little_as_possible():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        room = int(rng.integers(1, 60))
+        counts = np.zeros(61, dtype=np.int64)
+        np.add.at(counts, rng.integers(1, 61, rng.integers(0, 9)), 1)
+        counts[rng.integers(1, 61)] += 3 * (room % 2)
+        sums = {0}
+        for length in np.repeat(np.arange(61), counts).tolist():
+            sums |= {s + length for s in sums if s + length <= room}
+        filling = packing.best_filling(room, counts)
+        assert sum(filling) == max(sums) and (np.bincount(filling, minlength=61) <= counts).all()
+
+
+def test_packing_ends_where_no_filling_is_exact():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[2:1500:2] = 40  # even lengths only, so an odd room always keeps one token
+    assert sum(packing.best_filling(1501, counts)) == 1500
+    plan = packing.complete_bins(counts, 2047)
+    assert sum(sum(size * n for size, n in need.items()) * repeats for need, repeats in plan) == (
+        np.arange(2049) * counts).sum()
+
+
 def test_repeats_go_once(docs, texts):
     first = {}
     for i, text in enumerate(texts):
@@ -156,6 +179,14 @@ def test_fingerprint_difference_is_exact(spark):
         assert sorted(x.d for x in row.d) == sorted({*row.a} ^ {*row.b})
 
 
+def test_an_inserted_word_changes_only_its_part(spark):
+    rng = random.Random(2)
+    line = " ".join("".join(rng.choices("abcdefghijklmnop", k=5)) + rng.choice(["", "", "."]) for _ in range(3000))
+    df = spark.createDataFrame([(line, "new " + line)], "a string, b string")
+    a, b = df.select(fingerprints.digests("a"), fingerprints.digests("b")).first()
+    assert len(a) > 50 and len({*a} ^ {*b}) <= 4
+
+
 def test_next_document_wraps_around(docs, texts):
     got = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, "doc_id", ["text"]).collect()}
     assert got == {i: texts[(i + 1) % len(texts)] for i in range(len(texts))}
