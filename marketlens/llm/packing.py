@@ -20,7 +20,6 @@ from marketlens.llm.bpe import encoder, tokenizer_path
 from marketlens.llm.tables import keeps_columns
 
 CAPACITY = 2048
-SEARCH_STEPS = 4000
 
 
 def token_pieces(docs: DataFrame, path: str | None = None, capacity: int = CAPACITY, separator: int = 0) -> DataFrame:
@@ -54,25 +53,35 @@ def token_pieces(docs: DataFrame, path: str | None = None, capacity: int = CAPAC
 def best_filling(room: int, counts: np.ndarray) -> list[int]:
     """Lengths that fill ``room`` with the least waste, taken from ``counts``.
 
-    Branch and bound over fillings in falling order of length. The first branch is the
-    best-fit filling and the first incumbent; a branch ends when it can't leave less room
-    than the incumbent. One length that fits exactly dominates every other filling, and
-    the search ends at no waste or after ``SEARCH_STEPS`` branches with the incumbent.
+    Branch and bound over fillings in falling order of length. A branch decides how many
+    pieces of one length go in, most first. Its bound is the least waste that the shorter
+    lengths can still reach, so only branches that end at the least waste are followed. Of
+    these the first has the longest pieces; fillings that put shorter ones in their place are
+    dominated by it. One length that fits exactly dominates every other filling.
     """
-    sizes = np.flatnonzero(counts[:room + 1])[::-1].tolist()
-    best, least, steps = [], room, 0
-    stack = [(0, room, [])]
-    while stack and least and steps < SEARCH_STEPS:
-        at, left, chosen = stack.pop()
-        steps += 1
-        if left < least:
-            best, least = chosen, left
-        while at < len(sizes) and (sizes[at] > left or chosen.count(sizes[at]) >= counts[sizes[at]]):
-            at += 1
-        if at < len(sizes):
-            stack.append((at + 1, left, chosen))  # without any more of this length
-            stack.append((at, left - sizes[at], [*chosen, sizes[at]]))
-    return best
+    if counts[room]:
+        return [room] * (room > 0)
+    sizes = np.flatnonzero(counts[:room + 1]).tolist()
+    # Bit t of reachable[i] tells whether the i shortest lengths can add up to t.
+    reachable, within = [1], (1 << room + 1) - 1
+    for size in sizes:
+        sums, more, step = reachable[-1], min(int(counts[size]), room // size), 1
+        while more:
+            step = min(step, more)
+            sums |= sums << size * step & within
+            more, step = more - step, 2 * step
+        reachable.append(sums)
+
+    def waste(shortest: int, left: int) -> int:
+        return left + 1 - (reachable[shortest] & (1 << left + 1) - 1).bit_length()
+
+    left, chosen, least = room, [], waste(len(sizes), room)
+    for i in reversed(range(len(sizes))):
+        size = sizes[i]
+        most = min(int(counts[size]), left // size)
+        n = next(n for n in range(most, -1, -1) if waste(i, left - n * size) == least)
+        left, chosen = left - n * size, chosen + [size] * n
+    return chosen
 
 
 def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
