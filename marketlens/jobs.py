@@ -52,6 +52,10 @@ def category_options(spark: SparkSession, path: str) -> DataFrame:
     return dashboard.category_options(_m(spark, path))
 
 
+def category_dashboard_pages(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.category_pages(_m(spark, path))
+
+
 # Platform page
 def platform_totals(spark: SparkSession, path: str) -> DataFrame:
     return platform.platform_totals(_m(spark, path))

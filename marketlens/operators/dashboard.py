@@ -9,7 +9,7 @@ count once per matching line while the distinct counts stay distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import global_top_n, is_valid, money_sum, round_half_up, ts, utc_date
@@ -210,20 +210,27 @@ def transaction_explorer(m: Marketplace, start=DEFAULT_START, end=DEFAULT_END,
         hits = m.lines.filter(F.col("category") == F.lit(category)).select(F.col("order_id").alias("_oid"))
         orders = orders.join(hits, orders.id == hits._oid, "left_semi")
     newest = orders.orderBy(F.desc("created_at"), F.asc("id")).limit(n)
+    return _with_names(m, newest).select(*TRANSACTION_COLUMNS)
+
+
+TRANSACTION_COLUMNS = ["order_id", "order_time", "customer", "vendor", "status", "amount", "commission"]
+
+
+def _with_names(m: Marketplace, newest: DataFrame) -> DataFrame:
+    """Orders as the transaction explorer shows them, beside their own columns."""
     customers = m.accounts.select(F.col("id").alias("_cid"), F.col("name").alias("_cname"))
     sellers = m.sellers.select(F.col("id").alias("_vid"), F.col("business_name").alias("_vname"))
     joined = (newest.join(customers, newest.customer_id == customers._cid, "left")
               .join(sellers, newest.vendor_id == sellers._vid, "left"))
     rounded = F.date_trunc("second", F.col("created_at") + F.expr("INTERVAL 500 MILLISECONDS"))
-    return joined.select(
-        F.col("id").alias("order_id"),
-        rounded.alias("order_time"),
-        F.coalesce("_cname", F.lit("Customer")).alias("customer"),
-        F.coalesce("_vname", F.lit("Vendor")).alias("vendor"),
-        "status",
-        F.col("total_amount").alias("amount"),
-        F.col("commission_amount").alias("commission"),
-    )
+    return joined.withColumns({
+        "order_id": F.col("id"),
+        "order_time": rounded,
+        "customer": F.coalesce("_cname", F.lit("Customer")),
+        "vendor": F.coalesce("_vname", F.lit("Vendor")),
+        "amount": F.col("total_amount"),
+        "commission": F.col("commission_amount"),
+    })
 
 
 TRANSACTION_EXPLORER_SQL = """
@@ -252,3 +259,62 @@ def category_options(m: Marketplace) -> DataFrame:
 CATEGORY_OPTIONS_SQL = """
 SELECT DISTINCT category FROM products WHERE category IS NOT NULL ORDER BY category COLLATE C
 """
+
+
+def category_pages(m: Marketplace, start=DEFAULT_START, end=DEFAULT_END, n_products: int = 10,
+                   n_transactions: int = 50) -> DataFrame:
+    """The dashboard's page for every category choice: headline figures, trend, best sellers, newest orders.
+
+    Each part equals the panel of that name for the category; a category without sales has
+    zeros and empty lists. Lines are first summed for each order and category, so a category
+    that holds most sales is aggregated in parallel, and only the top rows of each category
+    are brought together.
+    """
+    held = (m.lines.filter(F.col("category").isNotNull()).groupBy("category", "order_id")
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("subtotal").alias("_revenue"),
+                 F.sum("quantity").alias("_units")))
+    orders = _in_range(m, start, end).join(held, F.col("id") == F.col("order_id")).drop("order_id")
+    valid = orders.filter(is_valid())
+
+    def per_line(amount: str):
+        return F.col(amount) * F.col("_lines").cast("decimal(10,0)")
+
+    counted = F.sum(F.when(F.col("total_amount").isNotNull(), F.col("_lines")))
+    mean = (F.sum(per_line("total_amount")) / counted).cast("decimal(14,6)")
+    figures = valid.groupBy("category").agg(
+        money_sum(per_line("total_amount")).alias("total_gmv"),
+        money_sum(per_line("commission_amount")).alias("total_commission"),
+        F.count_distinct("id").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_distinct("vendor_id").alias("total_vendors"),
+        F.coalesce(round_half_up(mean, 2), F.lit(0.0)).alias("avg_order_value"),
+        money_sum("_revenue").alias("revenue"),
+        F.sum("_units").cast("bigint").alias("units_sold"))
+
+    days = (valid.groupBy("category", utc_date("created_at").alias("day"))
+            .agg(money_sum(per_line("total_amount")).alias("gmv"),
+                 money_sum(per_line("commission_amount")).alias("commission"),
+                 F.count_distinct("id").alias("orders")))
+    trend = days.groupBy("category").agg(
+        F.sort_array(F.collect_list(F.struct("day", "gmv", "commission", "orders"))).alias("daily_trend"))
+
+    sold = (selected_lines(m, start, end).filter(F.col("category").isNotNull()).groupBy("category", "product_name")
+            .agg(money_sum("subtotal").alias("revenue"), F.sum("quantity").cast("bigint").alias("units_sold"),
+                 F.count_distinct("order_id").alias("order_count")))
+    best = Window.partitionBy("category").orderBy(F.desc("revenue"), F.asc("product_name"))
+    products = (sold.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n_products)
+                .groupBy("category").agg(F.sort_array(F.collect_list(F.struct(
+                    "rank", "product_name", "revenue", "units_sold", "order_count"))).alias("top_products")))
+
+    newest = Window.partitionBy("category").orderBy(F.desc("created_at"), F.asc("id"))
+    recent = orders.withColumn("_place", F.row_number().over(newest)).filter(F.col("_place") <= n_transactions)
+    shown = F.struct("_place", F.struct(*TRANSACTION_COLUMNS).alias("order"))
+    transactions = (_with_names(m, recent).groupBy("category")
+                    .agg(F.sort_array(F.collect_list(shown))["order"].alias("transactions")))
+
+    pages = category_options(m)
+    for part in (figures, trend, products, transactions):
+        pages = pages.join(part, "category", "left")
+    lists = {name: F.coalesce(name, F.array().cast(pages.schema[name].dataType))
+             for name in ("daily_trend", "top_products", "transactions")}
+    return pages.fillna(0).withColumns(lists)
