@@ -392,6 +392,10 @@ def checkout_batch(spark: SparkSession, path: str) -> DataFrame:
     return batch.checkout_batch(_m(spark, path))
 
 
+def checkout_batch_retryable(spark: SparkSession, path: str) -> DataFrame:
+    return batch.checkout_batch_retryable(_m(spark, path))
+
+
 def order_status_batch(spark: SparkSession, path: str) -> DataFrame:
     return batch.order_status_batch(_m(spark, path))
 

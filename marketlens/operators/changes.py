@@ -440,7 +440,11 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     cart_ok = (folded.select(F.explode("_state.log").alias("e")).filter(F.col("e.ok"))
                .select(F.col("e.request_id").alias("request_id")))
     events = build_event_log(reqs, cart_ok, m.products, new_lines, orders)
+    outcomes = _checkout_outcomes(verdict, lines)
     return {
+        "checkouts": outcomes,
+        "retryable_requests": checkouts.join(outcomes.filter("outcome = 'retryable'").select("request_id"),
+                                             "request_id", "left_semi").select(*checkouts.columns),
         "orders": orders, "order_lines": new_lines, "cart_items": carts, "wishlist_items": wish,
         "products": deplete_stock(m.products, new_lines), "customer_events": events,
         "rejected": (verdict.filter(~F.col("ok")).select("request_id", "reason")
@@ -448,6 +452,19 @@ def checkout_batch(m: Marketplace, requests: DataFrame | None = None) -> dict[st
     }
 
 
+def _checkout_outcomes(verdict: DataFrame, cart_lines: DataFrame) -> DataFrame:
+    """Each settled checkout as accepted, retryable or rejected.
+
+    A checkout that is short of stock can be tried again if the stock before the batch would
+    have covered its whole cart, so that only earlier checkouts stood in its way.
+    """
+    covered = cart_lines.groupBy("request_id").agg(F.bool_and(F.col("quantity") <= F.col("stock")).alias("_covered"))
+    retryable = (F.col("reason") == "insufficient_stock") & F.col("_covered")
+    return verdict.join(covered, "request_id", "left").select(
+        "request_id", "customer_id", F.when(F.col("ok"), "accepted").when(retryable, "retryable")
+        .otherwise("rejected").alias("outcome"), "reason")
+
+
 def _judge_adds(cart_reqs: DataFrame, sold_out: DataFrame) -> DataFrame:
     """Cart requests whose add is allowed only for a product active at the snapshot
     and not sold out by an accepted checkout before the request."""

@@ -18,9 +18,12 @@ def run_checkout_batch(m: Marketplace, out: str | None = None) -> dict[str, str]
     """Cart, wishlist and checkout requests: new orders and lines, next carts,
     wishlists and stock, purchase events and rejected requests."""
     folder = run_folder(m.spark, "checkout-batch", out)
-    result = changes.checkout_batch(m)
+    return write_tables(folder, _checkout_tables(changes.checkout_batch(m)))
+
+
+def _checkout_tables(result: dict[str, DataFrame]) -> dict[str, DataFrame]:
     orders = result["orders"]
-    return write_tables(folder, {
+    return {
         "new_orders": orders.drop("request_id", "line_count"),
         "new_order_lines": result["order_lines"].drop("request_id"),
         "created_orders": orders.select("request_id", "customer_id", "vendor_id", "total_amount",
@@ -30,7 +33,20 @@ def run_checkout_batch(m: Marketplace, out: str | None = None) -> dict[str, str]
         "products": result["products"],
         "new_customer_events": result["customer_events"],
         "rejected": result["rejected"],
-    })
+    }
+
+
+def checkout_batch_retryable(m: Marketplace, out: str | None = None) -> DataFrame:
+    """The checkout batch with every checkout's outcome.
+
+    Requests that lost their stock to earlier checkouts are written as
+    ``retryable_requests``, in the form in which a later batch takes them up.
+    """
+    folder = run_folder(m.spark, "checkout-outcomes", out)
+    result = changes.checkout_batch(m)
+    paths = write_tables(folder, {**_checkout_tables(result), "checkouts": result["checkouts"],
+                                  "retryable_requests": result["retryable_requests"]})
+    return read_back(m.spark, paths["checkouts"])
 
 
 def checkout_batch(m: Marketplace, out: str | None = None) -> DataFrame:

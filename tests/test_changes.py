@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from marketlens.operators import changes
+from marketlens.plans import batch
 from marketlens.sources.tables import Marketplace, ddl, load_marketplace
 
 from support import rows_of
@@ -135,6 +136,8 @@ def test_checkout_batch_matches_serial(spark, root, folder):
     assert got_carts == {k: v["q"] for k, v in carts.items()}
     got_wish = {(r[0], r[1]) for r in rows_of(out["wishlist_items"])}
     assert got_wish == set(wish)
+    got = {r.request_id: (r.customer_id, r.outcome == "accepted", r.reason) for r in out["checkouts"].collect()}
+    assert got == verdicts
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -297,6 +300,27 @@ def test_refilled_cart_above_stock_is_short_of_stock(spark):
     assert rows_of(out["rejected"]) == [(3, "insufficient_stock")]
 
 
+def test_checkouts_that_lost_their_stock_can_be_retried(spark, tmp_path):
+    # Made up: three buyers want two of three kettles each, the last one more than there ever were.
+    t = [dt.datetime(2025, 7, 2, 9, m) for m in range(5)]
+    ship = dict(shipping_name="A", shipping_address="Street 1", shipping_phone="123")
+    m = _bundle(spark, sellers=[dict(id=1, user_id=50, status="approved", commission_rate=Decimal("10.00"))],
+                products=[dict(id=100, vendor_id=1, name="Kettle", price=Decimal("5.00"), stock_quantity=3,
+                               status="active")],
+                cart_items=[dict(id=c, customer_id=c, product_id=100, quantity=q, created_at=t[0], updated_at=t[0])
+                            for c, q in [(7, 2), (8, 2), (9, 4)]],
+                wishlist_items=[],
+                shopper_requests=[dict(request_id=c, customer_id=c, action="checkout", requested_at=t[c - 6], **ship)
+                                  for c in (7, 8, 9)] + [dict(request_id=10, customer_id=8, action="checkout",
+                                                              requested_at=t[4])])
+    got = batch.checkout_batch_retryable(m, str(tmp_path)).orderBy("request_id")
+    assert rows_of(got) == [(7, 7, "accepted", None), (8, 8, "retryable", "insufficient_stock"),
+                            (9, 9, "rejected", "insufficient_stock"), (10, 8, "rejected", "missing_shipping")]
+    written = [p for p in tmp_path.rglob("retryable_requests") if p.is_dir()]
+    again = spark.read.parquet(str(written[0]))
+    assert again.columns == m.shopper_requests.columns and [r.request_id for r in again.collect()] == [8]
+
+
 def test_every_cancellation_returns_units(spark):
     # Made up: order 1 is cancelled, revived by its seller and cancelled again.
     t = [dt.datetime(2025, 7, 2, 9, m) for m in range(5)]
