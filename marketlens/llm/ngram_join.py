@@ -18,15 +18,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected
 from marketlens.llm.tables import StepTable, keeps_columns, stored
 from marketlens.llm.words import Texts, mix, text_runs
 
-SAMPLE_ROWS = 20_000  # documents that common n-grams are looked for in; any choice gives the same links
-COMMON_ROWS = 20  # sampled documents from which an n-gram counts as common
+COMMON_ROWS = 20  # documents that hold a common n-gram, at least
+COMMON_SHARE = 0.001  # and their share of all documents
+COUNTED_GRAMS = 1 << 18  # n-grams that a task keeps counts of
 BLOCK_ROWS = 1024  # documents compared with each other in one task
 BLOCK_GRAMS = 1_000_000
 COLUMNS = 4096  # n-grams in one fragment of a comparison
@@ -49,7 +50,37 @@ def gram_sets(texts: Texts, size: int) -> list[np.ndarray]:
 
 
 def set_key(grams: np.ndarray) -> int:
-    return int(mix(np.add.reduce(mix(grams), keepdims=True))[0].astype(np.int64)) if len(grams) else 0
+    total = np.add.reduce(mix(grams), keepdims=True) + np.uint64(len(grams))
+    return int(mix(total)[0].astype(np.int64)) if len(grams) else 0
+
+
+class GramCounts:
+    """Counts of the most frequent n-grams among any number of them, in bounded memory.
+
+    When more than ``limit`` n-grams are held, all counts fall by that of the first one in excess
+    and those at zero go. So a count is never too high, and too low by at most one for each
+    ``limit`` n-grams counted.
+    """
+
+    def __init__(self, limit: int = COUNTED_GRAMS):
+        self.limit, self.waiting, self.size = limit, [], 0
+        self.grams, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def add(self, sets: list[np.ndarray]) -> None:
+        self.waiting += sets
+        self.size += sum(map(len, sets))
+        if self.size > self.limit:
+            self.settle()
+
+    def settle(self) -> None:
+        new = [np.zeros(0, dtype=np.uint64), *self.waiting]
+        grams, times = np.unique(np.concatenate(new), return_counts=True)
+        both, place = np.unique(np.concatenate([self.grams, grams]), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate([self.counts, times]), minlength=len(both)).astype(np.int64)
+        if len(both) > self.limit:
+            counts -= np.partition(counts, -self.limit - 1)[-self.limit - 1]
+            both, counts = both[counts > 0], counts[counts > 0]
+        self.grams, self.counts, self.waiting, self.size = both, counts, [], 0
 
 
 def fragment_count(lower: int, percent: int) -> int:
@@ -85,7 +116,9 @@ def fragment_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     n, keys = len(grams), []
     if n < SMALLEST:
         keys.append(mix(kept_choices(n, percent) @ mix(grams)))  # the intersection is among these parts
-    rare = grams[~np.isin(grams, common, assume_unique=True)] if len(common) else grams
+    rare = grams
+    if len(common):
+        rare = grams[common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams]
     variants = [(rare, 1)] * (10 * len(rare) >= 3 * n) + [(grams, 2)] * (10 * len(rare) <= 5 * n)
     lower = SMALLEST
     while 100 * n >= percent * lower:
@@ -155,19 +188,7 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     docs = docs.drop("n_shingles", "component_id", "leads_component")
     source = docs.select(F.col(doc_id).cast("long").alias("_id"), F.col(text).alias("_text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in text_runs(batch.column("_text"), lower=True):
-                grams = np.concatenate([np.zeros(0, dtype=np.uint64), *gram_sets(part, size)])
-                yield _arrays({"_gram": grams.view(np.int64)})
-
-    keyed = source.filter("_text is not null").withColumn("_order", F.xxhash64("_text"))
-    chosen = keyed.groupBy("_order").agg(F.min("_id").alias("_id")).orderBy("_order").limit(SAMPLE_ROWS)
-    common = (keyed.join(F.broadcast(chosen), ["_order", "_id"]).select("_text")  # SAMPLE_ROWS pairs of numbers
-              .mapInArrow(count, "_gram long").groupBy("_gram").count()
-              .filter(F.col("count") >= COMMON_ROWS).select("_gram"))
-    # At most the sample's n-grams divided by COMMON_ROWS, whatever the size of the table.
-    frequent = np.sort(common.toPandas()["_gram"].to_numpy(dtype=np.int64).view(np.uint64))
+    frequent = _common_grams(source, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,30 +203,31 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                                "_set": np.array([set_key(s) for s in sets], dtype=np.int64),
                                "_fragments": pa.ListArray.from_arrays(pa.array(ends), pa.array(values))})
 
-    fragment_table = StepTable(source.withColumn("_text_key", F.xxhash64("_text")).select("_id", "_text_key", "_text").mapInArrow(
+    described = StepTable(source.withColumn("_text_key", F.xxhash64("_text")).select("_id", "_text_key", "_text").mapInArrow(
         describe, "_id long, _text_key long, _n long, _set long, _fragments array<long>"), "fragments")
-    described = fragment_table.rows
-    # Equal sets are one class, and only its first document is compared. Documents are known by
-    # id and text together; the order of these pairs is that of the ids.
+    # A set of n-grams is known by one number, whatever the documents that have it.
+    fragments = described.rows.filter("_n > 0 and _id is not null").select("_n", "_set", F.explode("_fragments").alias("_fragment"))
+    # Of the sets with one fragment each is tied to the next smaller one, if their sizes allow a link.
+    # Between two sets that link there are only such steps.
+    by_size = Window.partitionBy("_fragment").orderBy("_n", "_set")
+    candidates = (fragments.select("_n", F.col("_set").alias("_a"), F.lag("_n").over(by_size).alias("_less"),
+                                   F.lag("_set").over(by_size).alias("_b"))
+                  .filter((F.col("_a") != F.col("_b")) & (100 * F.col("_less") >= percent * F.col("_n"))))
+    clusters = stored(connected(candidates), "clusters").withColumnRenamed("_id", "_set")
+    named = stored(described.rows.drop("_fragments").distinct(), "sets")
+    described.delete()
+    # Documents are known by id and text together; the order of these pairs is that of the ids.
     node = F.struct("_id", "_text_key")
-    classes = stored(described.filter("_n > 0 and _id is not null").groupBy("_n", "_set")
-                     .agg(F.min(node).alias("_node")), "classes")
-    fragments = (described.join(classes.select("_node.*"), ["_id", "_text_key"], "left_semi")
-                 .dropDuplicates(["_id", "_text_key"])
-                 .select(node.alias("_node"), F.explode("_fragments").alias("_fragment")))
-    shared = (fragments.groupBy("_fragment").agg(F.min("_node").alias("_low"), F.max("_node").alias("_high"))
-              .filter("_low < _high").select("_fragment", "_low"))
-    candidates = fragments.join(shared, "_fragment").filter("_node > _low").select(
-        F.col("_node").alias("_a"), F.col("_low").alias("_b"))
-    clusters = stored(connected(candidates), "clusters").withColumnRenamed("_id", "_node")
-    roots = connected(_links(source, classes, clusters, size, percent)).withColumnRenamed("_id", "_node")
-    found = classes.join(roots, "_node", "left").select("_n", "_set", F.coalesce("_root", "_node").alias("_root"))
-    named = (described.select("_id", "_text_key", "_n", "_set").dropDuplicates(["_id", "_text_key"])
-             .join(found, ["_n", "_set"], "left").withColumn("_root", F.coalesce("_root", node))
-             .select("_id", "_text_key", F.col("_n").alias("n_shingles"), F.col("_root._id").alias("component_id"),
-                     (F.col("_root") == node).alias("leads_component")))
-    components = stored(named, "components")
-    fragment_table.delete()
+    classes = stored(named.filter("_n > 0 and _id is not null").groupBy("_set")
+                     .agg(F.min(node).alias("_node"), F.first("_n").alias("_n")), "classes")
+    linked = classes.join(connected(_links(source, classes, clusters, size, percent)).withColumnRenamed("_id", "_set"), "_set")
+    first = linked.groupBy("_root").agg(F.min("_node").alias("_first"))
+    found = classes.join(linked.join(first, "_root").select("_set", "_first"), "_set", "left").select(
+        "_set", F.coalesce("_first", "_node").alias("_root"))
+    components = stored(
+        named.join(found, "_set", "left").withColumn("_root", F.coalesce("_root", node))
+        .select("_id", "_text_key", F.col("_n").alias("n_shingles"), F.col("_root._id").alias("component_id"),
+                (F.col("_root") == node).alias("leads_component")), "components")
     keyed = docs.withColumns({"_doc": F.col(doc_id).cast("long"), "_doc_key": F.xxhash64(text)})
     known = F.col("_doc").isNotNull()
     return (keyed.join(components, keyed["_doc"].eqNullSafe(F.col("_id"))
@@ -214,18 +236,49 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                     (known & F.col("leads_component")).alias("leads_component")))
 
 
+def _common_grams(source: DataFrame, size: int) -> np.ndarray:
+    """The n-grams that many of all documents hold, sorted.
+
+    Every text is counted. There are at most as many of them as a text has n-grams on average,
+    divided by ``COMMON_SHARE``, whatever the size of the table.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = GramCounts()
+        for batch in batches:
+            for _, part in text_runs(batch.column("_text"), lower=True):
+                counts.add(gram_sets(part, size))
+        counts.settle()
+        yield _arrays({"_gram": counts.grams.view(np.int64), "_rows": counts.counts})
+
+    texts = source.filter("_text is not null").select("_text")
+    least = max(COMMON_ROWS, math.ceil(COMMON_SHARE * texts.count()))
+    common = (texts.mapInArrow(count, "_gram long, _rows long").groupBy("_gram").agg(F.sum("_rows").alias("_rows"))
+              .filter(F.col("_rows") >= least).select("_gram"))
+    return np.sort(common.toPandas()["_gram"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def _links(source: DataFrame, classes: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges ``_a, _b`` that connect the linked documents within each cluster of candidates.
 
-    A large cluster is dealt out in blocks, and every two blocks meet in one task.
+    A large cluster is parted by size, since linked sets are nearly equal in size: each part holds
+    two neighbouring size classes. A part that is still large is dealt out in blocks, and every two
+    blocks meet in one task.
     """
-    members = clusters.join(classes.select("_node", "_n"), "_node")
-    blocks = members.groupBy("_root").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / (BLOCK_ROWS // 2), F.sum("_n") / (BLOCK_GRAMS // 2))).alias("_blocks"))
-    members = members.join(blocks.withColumn("_blocks", F.when(F.col("_blocks") > 2, F.col("_blocks")).otherwise(1)),
-                           "_root")
-    own = F.pmod(F.xxhash64("_node"), F.col("_blocks"))
-    members = members.withColumn("_own", own).select("_node.*", "_root", "_own", "_blocks")
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        blocks = rows.groupBy("_root").agg(F.ceil(F.greatest(
+            F.count(F.lit(1)) / (BLOCK_ROWS // 2), F.sum("_n") / (BLOCK_GRAMS // 2))).alias("_blocks"))
+        return rows.join(blocks.withColumn("_blocks", F.when(F.col("_blocks") > 2, F.col("_blocks")).otherwise(1)), "_root")
+
+    members = with_blocks(clusters.join(classes, "_set"))
+    # Classes are a little wider than the ratio of two linked sets' sizes, so these lie in one or in neighbours.
+    own_class = F.floor(F.log("_n") / (1.001 * math.log(100 / percent) if percent < 100 else 1.0))
+    part = F.explode(F.when(F.col("_blocks") > 1, F.array(own_class, own_class + 1)).otherwise(F.array(F.lit(-1).cast("long"))))
+    members = with_blocks(members.withColumn("_part", part).withColumn("_root", F.xxhash64("_root", "_part"))
+                          .drop("_blocks", "_part"))
+    own = F.pmod(F.xxhash64("_set"), F.col("_blocks"))
+    members = members.select("_node.*", "_set", "_root", own.alias("_own"), "_blocks")
     keyed = source.withColumn("_text_key", F.xxhash64("_text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,23 +287,22 @@ def _links(source: DataFrame, classes: DataFrame, clusters: DataFrame, size: int
                 sets = gram_sets(part, size)
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 values = np.concatenate([np.zeros(0, dtype=np.uint64), *sets]).view(np.int64)
-                yield _arrays({c: batch.column(c).slice(rows.start, len(sets)) for c in ("_node", "_root", "_own", "_blocks")}
+                yield _arrays({c: batch.column(c).slice(rows.start, len(sets)) for c in ("_set", "_root", "_own", "_blocks")}
                               | {"_grams": pa.ListArray.from_arrays(pa.array(ends), pa.array(values))})
 
-    node = "struct<_id: long, _text_key: long>"
-    sets = (keyed.join(members, ["_id", "_text_key"]).dropDuplicates(["_id", "_text_key"])
-            .select(F.struct("_id", "_text_key").alias("_node"), "_root", "_own", "_blocks", "_text")
-            .mapInArrow(collect, f"_node {node}, _root {node}, _own long, _blocks long, _grams array<long>"))
+    sets = (keyed.join(members, ["_id", "_text_key"]).dropDuplicates(["_set", "_root"])
+            .select("_set", "_root", "_own", "_blocks", "_text")
+            .mapInArrow(collect, "_set long, _root long, _own long, _blocks long, _grams array<long>"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
     paired = sets.withColumn("_other", other).select(
-        "_node", "_root", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"), "_grams")
+        "_set", "_root", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"), "_grams")
 
     def compare(group: pa.Table) -> pa.Table:
-        nodes = group.column("_node").combine_chunks()
+        nodes = group.column("_set").combine_chunks()
         lists = group.column("_grams").combine_chunks()
         values, ends = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
         roots = linked_roots([values[a:b] for a, b in zip(ends, ends[1:])], percent)
         apart = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.table({"_a": nodes.take(pa.array(apart)), "_b": nodes.take(pa.array(roots[apart]))})
 
-    return paired.groupBy("_root", "_i", "_j").applyInArrow(compare, f"_a {node}, _b {node}")
+    return paired.groupBy("_root", "_i", "_j").applyInArrow(compare, "_a long, _b long")

@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import new_work_dir
+from marketlens.session import free_finished_shuffles, new_work_dir
 
 BATCH_ROWS = 1_000  # texts that a task passes to Python at a time, at most
 
@@ -63,6 +63,7 @@ class StepTable:
 
     def __init__(self, df: DataFrame, label: str):
         self._spark = df.sparkSession
+        free_finished_shuffles(self._spark)
         self._path = f"{new_work_dir(self._spark, label)}/rows"
         df.write.parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)

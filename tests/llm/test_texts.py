@@ -141,6 +141,35 @@ def test_short_texts_link_at_80_percent(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == want
 
 
+def test_common_ngrams_are_counted_over_all_texts(spark):
+    rng = np.random.default_rng(5)
+    counts = ngram_join.GramCounts(limit=50)
+    seen = Counter()
+    for _ in range(300):
+        grams = np.unique(np.minimum(rng.geometric(0.05, 20), 200)).astype(np.uint64)
+        seen.update(grams.tolist())
+        counts.add([grams])
+    counts.settle()
+    held = dict(zip(counts.grams.tolist(), counts.counts.tolist()))
+    assert len(held) <= 50 < len(seen)
+    assert all(n - seen.total() / 50 <= held.get(g, 0) <= n for g, n in seen.items())
+    rows = [(f"one two three four own{i}",) for i in range(25)] + [(f"rare{i % 19} b c d",) for i in range(100)]
+    found = ngram_join._common_grams(spark.createDataFrame(rows, "_text string"), 4)
+    assert len(found) == 1
+
+
+def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
+    # Texts of 20 to 70 words that begin alike: each is a candidate for many, and links with the next ones in size.
+    words = [f"w{i}" for i in range(70)]
+    docs = spark.createDataFrame([(n, " ".join(words[:n] + ["end"] * (n % 9 == 0))) for n in range(20, 71)]
+                                 + [(100 + n, " ".join(f"v{i}" for i in range(n))) for n in (20, 40, 41, 60)],
+                                 "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in ngram_join.similar_components(docs, size=4, percent=85).collect()}
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 8)
+    parts = {r.doc_id: r.component_id for r in ngram_join.similar_components(docs, size=4, percent=85).collect()}
+    assert parts == whole == {n: 20 for n in range(20, 71)} | {120: 120, 140: 140, 141: 140, 160: 160}
+
+
 def test_texts_with_one_id_are_grouped_apart(spark):
     first, other = [" ".join(f"{c}{i}" for i in range(40)) for c in "ab"]
     rows = [(3, first), (7, first + " end"), (7, other), (7, other), (9, other + " end"), (9, first + " stop"),
