@@ -52,3 +52,12 @@ def test_hybrid_lists_equal_a_brute_force(spark):
     assert decided  # some lists depend on ties of unequal prices
     got = recommend.hybrid_recommendations(m).select("customer_id", "rank", "product_id").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_pairs_are_not_joined_after_counting(spark):
+    matrix = spark.createDataFrame([(1, 1, 3), (1, 2, 4), (2, 1, 4), (2, 3, 1)], "customer_id long, product_id long, quantity long")
+    pairs = recommend.cosine_pairs(matrix)
+    want = {(1, 2): 12 / (5 * 4), (1, 3): 4 / (5 * 1)}
+    assert {(r.product_id, r.other_id): r.score for r in pairs.collect()} == want | {(j, i): v for (i, j), v in want.items()}
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Aggregate")]
