@@ -17,8 +17,9 @@ from marketlens.llm.words import Texts, mix, text_runs
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 # Largest share of a text's word characters in repeated windows of so many words, and in repeated lines.
-MAX_REPEATED = {5: 0.6, 7: 0.55, 10: 0.5}
-MAX_REPEATED_LINES = 0.6
+# They are low enough to reject texts that the rule on three-word windows lets pass.
+MAX_REPEATED = {5: 0.15, 7: 0.13, 10: 0.1}
+MAX_REPEATED_LINES = 0.2
 MAX_SYMBOLS_PER_WORD = 0.1
 FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
           "n_repeat_words": "long", "dup_line_chars": "long",

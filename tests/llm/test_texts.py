@@ -189,6 +189,18 @@ def test_repetition_counts(docs, texts):
         assert (row.m.n_words, row.m.word_chars, row.m.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
 
 
+def test_a_text_that_repeats_a_fifth_of_itself_is_rejected(spark):
+    own = [f"w{i:03}" for i in range(100)]
+    rows = [(1, " ".join(own)), (2, " ".join(own[:88] + own[:12])), (3, " ".join(own[:96] + own[:4])),
+            (4, "\n".join([" ".join(own), *["same line here"] * 12]))]
+    m = quality_rules.repetition("text")
+    measured = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", m.alias("m"))
+    got = {r.doc_id: (r.base, r.over) for r in measured.select(
+        "doc_id", quality_rules.base_failed(F.col("m")).alias("base"),
+        quality_rules.repeats_too_much(F.col("m")).alias("over")).collect()}
+    assert got == {1: (False, False), 2: (False, True), 3: (False, False), 4: (False, True)}
+
+
 def test_boilerplate_goes_within_its_site(spark):
     rows = [(i, f"Home | About\nstory {i} of site a\n", "a") for i in range(20)]
     rows += [(100 + i, f"story {i} of site b" + "\nHome | About" * (i == 0), "b") for i in range(20)]
