@@ -2,8 +2,10 @@
 
 The hash order of all n-grams is cut into vertical fragments, and a document's n-grams fall
 into them. Two similar sets differ in few n-grams, so some fragment holds the same ones in
-both: equal fragments name the candidates. Candidates are then compared by counting the
-overlap in each fragment of the order separately and summing the counts for each pair.
+both: equal fragments name the candidates. A fragment holds two n-grams or more, since many
+unrelated texts share a single one, the more the larger the table. Candidates are then
+compared by counting the overlap in each fragment of the order separately and summing the
+counts for each pair.
 
 N-grams that very many documents share say nothing about similarity, so a document's
 fragments leave them out unless the document mostly consists of them.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +32,8 @@ COMMON_SHARE = 0.001  # and their share of all documents
 COUNTED_GRAMS = 1 << 18  # n-grams that a task keeps counts of
 BLOCK_ROWS = 1024  # documents compared with each other in one task
 BLOCK_GRAMS = 1_000_000
+MOST_FRAGMENTS = 250  # of a set in one size class
+SHARES = 4  # turns in which equal fragments are looked for
 COLUMNS = 4096  # n-grams in one fragment of a comparison
 SMALLEST = 13  # sets below this size are found by what stays when few n-grams are left out
 
@@ -84,7 +88,7 @@ class GramCounts:
 
 
 def fragment_count(lower: int, percent: int) -> int:
-    """Fragments for sets of ``lower`` to twice as many n-grams.
+    """Fragments for sets of ``lower`` to twice as many n-grams, if one n-gram suffices for each.
 
     At most a known number of n-grams differ between similar sets, and hashing spreads them
     evenly. With this many fragments about two dozen stay equal, so the chance that none
@@ -97,6 +101,31 @@ def fragment_count(lower: int, percent: int) -> int:
     return count
 
 
+@lru_cache(maxsize=None)
+def fragment_plan(lower: int, percent: int) -> tuple[int, int, int]:
+    """How often sets of ``lower`` to twice as many n-grams are cut, into how many fragments, and
+    the least n-grams that a fragment needs.
+
+    Many unrelated texts share a single n-gram somewhere, few share two that fall together. So
+    fragments need two, and the cuts are as many as keep the chance that similar sets have none in
+    common below one in a billion, even if half of their n-grams are left out as common ones.
+    If ``percent`` is too low for that, one cut has to do with single n-grams.
+    """
+    count = np.arange(2, 4 * lower)
+    apart = 1 - 1 / count
+    keys = np.zeros(len(count))
+    for total in (lower * (100 + percent) // 100, 3 * lower, 4 * lower):  # of both sets' sizes
+        changed = total * (100 - percent) // (100 + percent)
+        shared = max((total - 3 * changed) // 4, 1)
+        equal = apart ** changed * (1 - apart ** shared - shared / count * apart ** (shared - 1))
+        keys = np.maximum(keys, math.log(1e-9) / np.log1p(-np.clip(equal, 1e-12, 1 - 1e-12)))
+    cuts = np.ceil(keys / count)
+    best = int(np.argmin(cuts * count))
+    if cuts[best] * count[best] > max(MOST_FRAGMENTS, 2 * fragment_count(lower, percent)):
+        return 1, fragment_count(lower, percent), 1
+    return int(cuts[best]), int(count[best]), 2
+
+
 @lru_cache(maxsize=None)
 def kept_choices(n: int, percent: int) -> np.ndarray:
     """A row of ones and zeros for each part of a set of ``n`` that a similar set can share.
@@ -123,15 +152,16 @@ def fragment_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     lower = SMALLEST
     while 100 * n >= percent * lower:
         if n < 2 * lower:
-            count = fragment_count(lower, percent)
+            cuts, count, least = fragment_plan(lower, percent)
+            cut = np.arange(cuts, dtype=np.uint64)[:, None]
             for chosen, kind in variants:
-                part = ((chosen >> np.uint64(33)) % np.uint64(count)).astype(np.int64)
+                part = ((mix(chosen + cut) >> np.uint64(33)) % np.uint64(count) + cut * np.uint64(count)).ravel()
                 order = np.argsort(part, kind="stable")
-                own, first = np.unique(part[order], return_index=True)
+                own, first, held = np.unique(part[order], return_index=True, return_counts=True)
                 if len(own):
-                    sums = np.add.reduceat(mix(chosen)[order], first)
-                    place = own.astype(np.uint64) + np.uint64((lower * 4 + kind) << 32)
-                    keys.append(mix(sums + mix(place)))
+                    sums = np.add.reduceat(mix(chosen)[order % len(chosen)], first)
+                    place = own + np.uint64((lower * 4 + kind) << 32)
+                    keys.append(mix(sums + mix(place))[held >= least])
         lower *= 2
     return np.concatenate(keys) if keys else grams[:0]
 
@@ -208,12 +238,15 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     # A set of n-grams is known by one number, whatever the documents that have it.
     fragments = described.rows.filter("_n > 0 and _id is not null").select("_n", "_set", F.explode("_fragments").alias("_fragment"))
     # Of the sets with one fragment each is tied to the next smaller one, if their sizes allow a link.
-    # Between two sets that link there are only such steps.
+    # Between two sets that link there are only such steps. The fragments are many and go in turns,
+    # so that the disk holds the sorted rows of one share at a time.
     by_size = Window.partitionBy("_fragment").orderBy("_n", "_set")
-    candidates = (fragments.select("_n", F.col("_set").alias("_a"), F.lag("_n").over(by_size).alias("_less"),
-                                   F.lag("_set").over(by_size).alias("_b"))
-                  .filter((F.col("_a") != F.col("_b")) & (100 * F.col("_less") >= percent * F.col("_n"))))
-    clusters = stored(connected(candidates), "clusters").withColumnRenamed("_id", "_set")
+    shares = [stored(fragments.filter(F.pmod("_fragment", F.lit(SHARES)) == share)
+                     .select("_n", F.col("_set").alias("_a"), F.lag("_n").over(by_size).alias("_less"),
+                             F.lag("_set").over(by_size).alias("_b"))
+                     .filter((F.col("_a") != F.col("_b")) & (100 * F.col("_less") >= percent * F.col("_n")))
+                     .select("_a", "_b").distinct(), "ties") for share in range(SHARES)]
+    clusters = stored(connected(reduce(DataFrame.union, shares)), "clusters").withColumnRenamed("_id", "_set")
     named = stored(described.rows.drop("_fragments").distinct(), "sets")
     described.delete()
     # Documents are known by id and text together; the order of these pairs is that of the ids.

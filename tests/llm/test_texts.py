@@ -127,6 +127,17 @@ def test_similar_small_sets_share_a_key(percent):
                     assert np.intersect1d(*keys).size, (larger, shared, more)
 
 
+@pytest.mark.parametrize("size", [16, 36, 60, 150, 300])
+def test_sets_with_one_gram_in_common_are_no_candidates(size):
+    rng = np.random.default_rng(5)
+    none = np.zeros(0, dtype=np.uint64)
+    shared = rng.integers(0, 2**63, 1, dtype=np.uint64)
+    keys = [ngram_join.fragment_keys(np.sort(np.append(shared, rng.integers(0, 2**63, size - 1, dtype=np.uint64))), none, 80)
+            for _ in range(100)]
+    found, times = np.unique(np.concatenate(keys), return_counts=True)
+    assert times.max() == 1
+
+
 def test_short_texts_link_at_80_percent(spark):
     rows, want = [], {}
     for n in range(5, 24):  # each text, and its copy without the last two words
