@@ -61,3 +61,22 @@ def test_pairs_are_not_joined_after_counting(spark):
     assert {(r.product_id, r.other_id): r.score for r in pairs.collect()} == want | {(j, i): v for (i, j), v in want.items()}
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[:plan.index("Aggregate")]
+
+
+def test_neighbour_sums_are_complete_without_moving_them(spark):
+    matrix = spark.createDataFrame([(c, (c * n) % 11, 1 + n % 3) for c in range(1, 30) for n in range(1, 5)],
+                                   "customer_id long, product_id long, quantity long").dropDuplicates(["customer_id", "product_id"])
+    pairs = recommend.pairs_by_candidate(recommend.cosine_pairs(matrix), 4)
+    slices = recommend.buyer_slices(matrix, 20)
+    assert len(slices) > 2
+    got = {(r.customer_id, r.product_id): r.collab for part in slices for r in recommend.neighbour_sums(part, pairs).collect()}
+    similar = {(r.product_id, r.other_id): r.score for r in recommend.cosine_pairs(matrix).collect()}
+    baskets = {}
+    for r in matrix.collect():
+        baskets.setdefault(r.customer_id, set()).add(r.product_id)
+    want = {(c, j): sum(similar.get((b, j), 0) for b in basket) for c, basket in baskets.items() for j in range(11) if j not in basket}
+    want = {key: total for key, total in want.items() if total}
+    assert got.keys() == want.keys() and all(abs(got[key] - want[key]) < 1e-12 for key in want)
+    plan = recommend.neighbour_sums(slices[0], pairs)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("REPARTITION_BY_NUM")]
+    assert above.count("Exchange hashpartitioning") == 1  # the pairs by candidate, and nothing above them
