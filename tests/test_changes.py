@@ -238,6 +238,31 @@ def test_stock_competition_hot_product_matches_serial(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("busy, few", [(5, 0), (20_000, 50_000)])
+def test_chained_claims_settle_in_few_steps(spark, busy, few):
+    # Made-up requests: each claims two of six products, so that every refusal frees stock for others.
+    import random
+    rnd = random.Random(8)
+    stock = {p: 30 for p in range(6)}
+    wants = [(dt.datetime(2025, 7, 1) + dt.timedelta(minutes=rnd.randint(0, 90)), rid,
+              {p: rnd.randint(1, 9) for p in rnd.sample(range(6), 2)}) for rid in range(150)]
+    rows = [(rid, at, "product", p, q, stock[p]) for at, rid, claims in wants for p, q in claims.items()]
+    demands = spark.createDataFrame(rows, "request_id long, requested_at timestamp, res_kind string, "
+                                          "res_id long, qty long, stock long")
+    group = f"chained claims {few}"
+    spark.sparkContext.setJobGroup(group, group)
+    got = {r.request_id for r in changes.resolve_stock_competition(
+        spark, demands, demands.select("request_id"), buckets=4, busy=busy, few=few).filter("accepted").collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    left, want = dict(stock), set()
+    for _, rid, claims in sorted(wants, key=lambda w: w[:2]):
+        if all(q <= left[p] for p, q in claims.items()):
+            left = {p: n - claims.get(p, 0) for p, n in left.items()}
+            want.add(rid)
+    assert got == want
+    assert few == 0 or jobs < 40, jobs
+
+
 def test_sold_out_product_refuses_later_cart_adds(spark):
     # Made-up marketplace: one seller, a product with two units and a cheaper one.
     import tempfile
