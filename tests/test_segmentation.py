@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from marketlens.operators.segmentation import FEATURES, lloyd_settle, silhouette
+from marketlens.operators.segmentation import FEATURES, kmeans_clusters, lloyd_settle, silhouette
 
 
 def test_every_point_ends_in_the_nearest_cluster(spark):
@@ -33,3 +33,16 @@ def test_silhouette_of_few_large_blocks_equals_all_pairs(spark):
     labels = points.select("customer_id", points.cluster.cast("int").alias("cluster"))
     got = silhouette(points.drop("cluster"), labels, block_rows=5, most_blocks=3).first()
     assert got.n_clusters == 4 and abs(got.silhouette_score - sum(scores) / len(scores)) < 1e-12
+
+
+def test_restarts_run_few_tasks_on_points_in_many_pieces(spark):
+    # Two made-up groups of customers, spread over far more partitions than they need.
+    rows = [(i, 10.0 * (i % 2), float(i % 5), float(i % 3)) for i in range(60)]
+    points = spark.createDataFrame(rows, ["customer_id", *FEATURES]).repartition(60, "customer_id")
+    spark.sparkContext.setJobGroup("starts", "starts")
+    labels = kmeans_clusters(points.persist(), k=2, restarts=1)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("starts") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(s is not None and s.numTasks >= 60 for s in stages) <= 2
+    got = {r.customer_id: r.cluster for r in labels.collect()}
+    assert len(set(got.values())) == 2 and all(got[i] == got[i % 2] for i in got)
